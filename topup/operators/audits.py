@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topup.operators.joins import size_checked_broadcast
 from topup.operators.kpis import all_grains
-from topup.operators.records import successes
+from topup.operators.records import distinct_records, of_status, successes
 
 # Rank accuracy of the latency quantiles: 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
@@ -45,25 +45,30 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         "topic", "partition", "gap_from", "gap_until")
 
 
-def intake_reconciliation(classified: DataFrame) -> DataFrame:
+def intake_reconciliation(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     """Per partition: records, facts, rejects and other services; they add up."""
     def n(status):
         return F.sum((F.col("status") == status).cast("bigint")).alias(
             {"fact": "facts", "rejected": "rejected", "other": "other_services"}[status])
-    return classified.groupBy("partition").agg(
+    rows = classified.select("partition", "offset", "status")
+    if dedupe:
+        rows = distinct_records(rows)
+    return rows.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"), n("fact"), n("rejected"), n("other"))
 
 
-def duplicate_requests(classified: DataFrame) -> DataFrame:
+def duplicate_requests(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     """Request ids carried by two or more distinct fact records."""
-    facts = classified.where(F.col("status") == "fact")
+    facts = of_status(classified, "fact", ("partition", "offset", "requestId"), dedupe)
     return (facts.groupBy("requestId").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
-def late_arrivals(classified: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
+def late_arrivals(classified: DataFrame, threshold_ms: int = 3_600_000,
+                  dedupe: bool = True) -> DataFrame:
     """Per request day: facts, facts that arrived over the threshold late, largest delay."""
-    facts = classified.where(F.col("status") == "fact")
+    facts = of_status(classified, "fact",
+                      ("partition", "offset", "day", "timestamp", "event_time"), dedupe)
     delay = F.floor((F.unix_micros("timestamp") - F.unix_micros("event_time")) / 1000).cast("bigint")
     return facts.withColumn("_d", delay).groupBy("day").agg(
         F.count(F.lit(1)).alias("total"),
@@ -107,8 +112,8 @@ def kpi_consistency_check(facts: DataFrame) -> DataFrame:
         F.coalesce((F.col("s") >= 0) & (F.col("s") <= F.col("t")), F.lit(False)).alias("bounded_ok"))
 
 
-def approx_daily_distinct_requests(classified: DataFrame) -> DataFrame:
-    facts = classified.where(F.col("status") == "fact")
+def approx_daily_distinct_requests(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    facts = of_status(classified, "fact", ("partition", "offset", "day", "requestId"), dedupe)
     return facts.groupBy("day").agg(
         F.count(F.lit(1)).alias("total"),
         F.approx_count_distinct("requestId", DISTINCT_RSD).alias("distinct_requests"))

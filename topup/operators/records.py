@@ -6,8 +6,11 @@ given its typed fact columns. The same transformations serve batch reads of
 the landed topic and streaming reads of the live topic.
 
 For a landed table, exact copies of a record (same partition and offset)
-count once. ``distinct_records`` removes them *after* decoding, so the shuffle
-that finds copies carries narrow typed rows rather than raw JSON text.
+count once. Copies are identical in every column, so a ``distinct`` over any
+projection that keeps ``(partition, offset)`` leaves one row per record. It
+runs *after* decoding, classifying and filtering, so the shuffle that finds
+copies carries only the narrow typed rows a query needs, never the raw JSON,
+and it is a hash aggregation with a map-side step rather than a sort.
 """
 
 from __future__ import annotations
@@ -41,8 +44,11 @@ def of_topic(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record: exact copies of a (partition, offset) collapse."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """One row per record of a projection that keeps ``(partition, offset)``."""
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"a record projection needs {missing}")
+    return df.distinct()
 
 
 def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
@@ -50,10 +56,15 @@ def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
 
     A value is malformed when it is null, empty or not a JSON object. Field
     names match exactly; other fields are ignored.
+
+    The parse is emitted by a generator, which filters on the decoded fields
+    cannot be pushed below; otherwise the optimizer would inline the parse
+    into every pushed-down predicate and decode each message twice.
     """
     parsed = F.from_json(F.col(value), LOG_JSON_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    with_json = records.withColumn("_log", parsed)
+    with_json = records.select(*records.columns,
+                               F.inline(F.array(F.struct(parsed.alias("_log")))))
     malformed = F.col("_log").isNull() | F.col(f"_log.{CORRUPT_FIELD}").isNotNull()
     fields = [F.when(~malformed, F.col(f"_log.{f}")).alias(f) for f in LOG_FIELDS]
     return with_json.select(*records.columns, *fields, malformed.alias("malformed"))
@@ -118,36 +129,44 @@ def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE,
 
 def classified_records(records: DataFrame, topic: str = DEFAULT_TOPIC,
                        ignore_case: bool = False, service: str = RECHARGE_SERVICE,
-                       success_code: str = SUCCESS_CODE, dedupe: bool = True) -> DataFrame:
-    """Landed or streamed records of a topic, decoded and classified.
+                       success_code: str = SUCCESS_CODE) -> DataFrame:
+    """Records of a topic, decoded and classified; copies are still present.
 
-    ``dedupe`` collapses exact copies; turn it off for sources that cannot
-    deliver a record twice, such as a live broker subscription.
+    Use ``facts_of``, ``rejects_of`` or ``distinct_records`` on a projection
+    to get one row per record.
     """
     decoded = decode_log(of_topic(records, topic))
-    out = classify(decoded, service, success_code, ignore_case)
-    return distinct_records(out) if dedupe else out
+    return classify(decoded, service, success_code, ignore_case)
+
+
+def of_status(classified: DataFrame, status: str, columns, dedupe: bool = True) -> DataFrame:
+    """Rows of one status, projected, one per record when ``dedupe``.
+
+    Turn ``dedupe`` off for sources that cannot deliver a record twice, such
+    as a live broker subscription or a replay that removed copies.
+    """
+    rows = classified.where(F.col("status") == status).select(*columns)
+    return distinct_records(rows) if dedupe else rows
 
 
-def facts_of(classified: DataFrame) -> DataFrame:
+def facts_of(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     """The typed fact rows of classified records."""
-    return classified.where(F.col("status") == "fact").select(*FACT_COLUMNS)
+    return of_status(classified, "fact", FACT_COLUMNS, dedupe)
 
 
-def rejects_of(classified: DataFrame) -> DataFrame:
+def rejects_of(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     """The quarantined records with their reason and raw value."""
-    return classified.where(F.col("status") == "rejected").select(
-        "partition", "offset", "reason", "value")
+    return of_status(classified, "rejected", ("partition", "offset", "reason", "value"), dedupe)
 
 
-def recharge_facts(records: DataFrame, **kw) -> DataFrame:
+def recharge_facts(records: DataFrame, dedupe: bool = True, **kw) -> DataFrame:
     """One typed fact row per recharge notification of the topic."""
-    return facts_of(classified_records(records, **kw))
+    return facts_of(classified_records(records, **kw), dedupe)
 
 
-def rejected_messages(records: DataFrame, **kw) -> DataFrame:
+def rejected_messages(records: DataFrame, dedupe: bool = True, **kw) -> DataFrame:
     """Recharge records set aside, with the first reason that applies."""
-    return rejects_of(classified_records(records, **kw))
+    return rejects_of(classified_records(records, **kw), dedupe)
 
 
 def successes(facts: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from topup.operators.joins import province_join as join_provinces
 from topup.operators.joins import province_lookup as lookup_provinces
 from topup.operators.joins import unknown_province_codes as unknown_codes
 from topup.operators.records import decode_log as decode
-from topup.operators.records import of_topic, rejects_of, service_match, successes
+from topup.operators.records import (distinct_records, of_status, of_topic, rejects_of,
+                                    service_match, successes)
 from topup.plans import tables as t
 from topup.sources.topic import landed_records, record_lines, records_from_positions
 
@@ -30,8 +31,8 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_log(spark: SparkSession, folder: str) -> DataFrame:
-    records = landed_records(t.messages(spark, folder)).select("partition", "offset", "value")
-    return decode(records).drop("value")
+    records = of_topic(t.messages(spark, folder)).select("partition", "offset", "value")
+    return distinct_records(decode(records).drop("value"))
 
 
 def _decoded_services(spark: SparkSession, folder: str, ignore_case: bool) -> DataFrame:
@@ -39,7 +40,7 @@ def _decoded_services(spark: SparkSession, folder: str, ignore_case: bool) -> Da
     dec = decode(records).select("partition", "offset", "serviceName")
     kept = dec.where(F.coalesce(service_match(F.col("serviceName"), ignore_case=ignore_case),
                                 F.lit(False)))
-    return kept.dropDuplicates(["partition", "offset"])
+    return distinct_records(kept)
 
 
 def filter_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +53,7 @@ def filter_service_nocase(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_success(spark: SparkSession, folder: str) -> DataFrame:
     c = t.classified(spark, folder)
-    return c.where((F.col("status") == "fact") & (F.col("success") == 1)).select(
-        "partition", "offset", "requestId")
+    return of_status(c.where(F.col("success") == 1), "fact", ("partition", "offset", "requestId"))
 
 
 def success_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,15 +61,13 @@ def success_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    c = t.classified(spark, folder)
-    return c.where(F.col("status") == "fact").select(
-        "partition", "offset", "day", "hour", "minute", "stamp")
+    return of_status(t.classified(spark, folder), "fact",
+                     ("partition", "offset", "day", "hour", "minute", "stamp"))
 
 
 def event_times(spark: SparkSession, folder: str) -> DataFrame:
-    c = t.classified(spark, folder)
-    return c.where(F.col("status") == "fact").select(
-        "partition", "offset", "event_time", "notify_time")
+    return of_status(t.classified(spark, folder), "fact",
+                     ("partition", "offset", "event_time", "notify_time"))
 
 
 def order_latency(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,9 +247,9 @@ def approx_daily_latency_quantiles(spark: SparkSession, folder: str) -> DataFram
 # The topic itself.
 
 def topic_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    records = landed_records(t.messages(spark, folder))
+    records = t.messages(spark, folder).where(F.col("topic") == "recharge")
     kept = records_from_positions(records, t.table(spark, folder, "start_positions"))
-    return kept.select("partition", "offset", "key", "value", "timestamp")
+    return kept.select("partition", "offset", "key", "value", "timestamp").distinct()
 
 
 def record_dump(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,15 @@ from topup.schemas import DEFAULT_TOPIC
 ENVELOPE = ("topic", "partition", "offset", "key", "value", "timestamp")
 
 
-def landed_records(archive: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Each record of one topic once, with its own values unchanged."""
-    return (archive.where(F.col("topic") == F.lit(topic)).select(*ENVELOPE)
-            .dropDuplicates(["partition", "offset"]))
+def landed_records(archive: DataFrame, topic: str = DEFAULT_TOPIC,
+                   columns=ENVELOPE) -> DataFrame:
+    """Each record of one topic once, with its own values unchanged.
+
+    Copies of a record are identical rows, so a hash ``distinct`` over the
+    wanted columns (which must include partition and offset) removes them
+    without sorting the topic.
+    """
+    return archive.where(F.col("topic") == F.lit(topic)).select(*columns).distinct()
 
 
 def records_from_positions(records: DataFrame, positions: DataFrame,
