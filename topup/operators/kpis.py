@@ -63,7 +63,7 @@ def kpi_province_codes(facts: DataFrame) -> DataFrame:
     return kpi_by(facts, "province")
 
 
-def all_grains(facts: DataFrame) -> DataFrame:
+def all_grains(facts: DataFrame, grains=GRAINS) -> DataFrame:
     """All four grains from one read, as one grouping-sets aggregate.
 
     ``grouping_id`` tells a rolled-up bucket from a null province code, and
@@ -71,7 +71,7 @@ def all_grains(facts: DataFrame) -> DataFrame:
     Works on batch and streaming facts alike.
     """
     m = _measures()
-    sets = [[F.col(c) for c in GRAIN_KEYS[g]] for g in GRAINS]
+    sets = [[F.col(c) for c in GRAIN_KEYS[g]] for g in grains]
     agg = facts.groupingSets(sets, "day", "hour", "minute", "province_code").agg(
         m["total"], m["success"], m["amount"], m["latency_ms"],
         F.grouping_id("day", "hour", "minute", "province_code").alias("_gid"))
@@ -186,8 +186,7 @@ def metric_ratio_table(facts: DataFrame) -> DataFrame:
     and mean latency; minutes appear only with a success and carry successes
     and amount.
     """
-    grains = all_grains(facts).where(F.col("grain") != "province")
-    return metric_ratio_rows(grains)
+    return metric_ratio_rows(all_grains(facts, ("day", "hour", "minute")))
 
 
 def metric_ratio_rows(grains: DataFrame) -> DataFrame:

@@ -51,3 +51,5 @@ SELECT key, member, score,
        CAST(row_number() OVER (PARTITION BY key ORDER BY score DESC, member DESC) AS INTEGER)
            AS rank
 FROM latest"""
+
+RUNNING_WORD_COUNT = _TOKENS + "\nSELECT 'Streaming-wc' AS key, word, n FROM counts"
