@@ -100,10 +100,7 @@ def start_intake(records: DataFrame, settings: JobSettings) -> StreamingQuery:
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
-            ranges = audits.offset_ranges(b).select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"), "topic", "partition",
-                "from_offset", "until_offset")
-            store.write_batch(ranges.drop("batch_id"), settings.path("offsets"), batch_id)
+            store.write_batch(audits.offset_ranges(b), settings.path("offsets"), batch_id)
             c = classified_records(b, service=settings.service,
                                    success_code=settings.success_code)
             store.write_batch(rejects_of(c, dedupe=False), settings.path("quarantine"), batch_id)
@@ -239,12 +236,18 @@ def start_running_word_count(lines: DataFrame, settings: JobSettings,
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:
-    """Wait for bounded (available-now) queries; a failure of any is raised."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+    """Wait for bounded (available-now) queries; a failure of any stops the rest and is raised."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+        for q in queries:
+            if q.exception() is not None:
+                raise RuntimeError(str(q.exception()))
+    except Exception:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
 
 
 # Reading the published outputs back.
