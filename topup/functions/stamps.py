@@ -1,10 +1,10 @@
 """Column expressions for the 17-digit ``yyyyMMddHHmmssSSS`` stamps.
 
-A stamp is read by arithmetic on its digits rather than by a pattern parser:
-the calendar date is validated with ``try_to_date`` and the clock fields are
-range-checked, which gives a 24-hour clock and a result that does not depend
-on the session time zone. Everything stays a JVM expression inside
-whole-stage codegen.
+A stamp is read from its digits rather than by a pattern parser: the date
+part is cast from ``yyyy-MM-dd`` text (Spark's fast date cast, which rejects
+month 13 or 30 February), and the clock fields are range-checked. This
+gives a 24-hour clock and a result that does not depend on the session time
+zone. Everything stays a JVM expression inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -28,13 +28,14 @@ def stamp_millis(text: Column, exact: bool = False) -> Column:
     result is null.
     """
     pattern = "^[0-9]{17}$" if exact else "^[0-9]{17}"
-    s = F.substring(text, 1, 17)
-    date = F.try_to_date(F.substring(s, 1, 8), "yyyyMMdd")
-    hh = F.substring(s, 9, 2).try_cast("int")
-    mi = F.substring(s, 11, 2).try_cast("int")
-    ss = F.substring(s, 13, 2).try_cast("int")
-    ms = F.substring(s, 15, 3).try_cast("int")
-    ok = text.rlike(pattern) & date.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
+    date = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"),
+                    F.substring(text, 7, 2)).try_cast("date")
+    hh = F.substring(text, 9, 2).try_cast("int")
+    mi = F.substring(text, 11, 2).try_cast("int")
+    ss = F.substring(text, 13, 2).try_cast("int")
+    ms = F.substring(text, 15, 3).try_cast("int")
+    ok = text.rlike(pattern) & (hh < 24) & (mi < 60) & (ss < 60)
+    # An invalid calendar date makes the cast, and so the whole value, null.
     value = (F.unix_date(date).cast("bigint") * F.lit(MS_PER_DAY)
              + hh * F.lit(3_600_000) + mi * F.lit(60_000) + ss * F.lit(1_000) + ms)
     return F.when(ok, value)

@@ -89,13 +89,16 @@ def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE,
     fee and completion time hold.
     """
     rid, svc, rst = F.col("requestId"), F.col("serviceName"), F.col("bussinessRst")
-    stamped = decoded.withColumns({
-        "_is_service": F.coalesce(service_match(svc, service, ignore_case), F.lit(False)),
-        "_event_ms": stamps.stamp_millis(rid),
-        "_notify_ms": stamps.stamp_millis(F.col("receiveNotifyTime"), exact=True),
-        "_fee": F.when(F.col("chargefee").rlike(FEE_PATTERN),
-                       F.col("chargefee").try_cast(MONEY)),
-    })
+    # The stamps and the fee are the costly part of classifying; a generator
+    # computes each once, so that the status filter pushed down by the
+    # optimizer reuses them instead of parsing the stamps a second time.
+    measured = F.struct(
+        stamps.stamp_millis(rid).alias("_event_ms"),
+        stamps.stamp_millis(F.col("receiveNotifyTime"), exact=True).alias("_notify_ms"),
+        F.when(F.col("chargefee").rlike(FEE_PATTERN),
+               F.col("chargefee").try_cast(MONEY)).alias("_fee"))
+    stamped = decoded.select(*decoded.columns, F.inline(F.array(measured))).withColumn(
+        "_is_service", F.coalesce(service_match(svc, service, ignore_case), F.lit(False)))
     ok = F.coalesce(rst == F.lit(success_code), F.lit(False))
     reason = (
         F.when(F.col("malformed"), F.lit("malformed_json"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topup.operators.records import classified_records, facts_of
 from topup.session import use_utc
 from topup.sources.dimensions import dimension_from_lines, dimension_table
+from topup.sources.topic import spread_small_input
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,7 +17,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "recharge_messages")
+    """The landed recharge topic, spread over the cluster if its scan is narrow."""
+    return spread_small_input(table(spark, folder, "recharge_messages"))
 
 
 def classified(spark: SparkSession, folder: str, ignore_case: bool = False) -> DataFrame:

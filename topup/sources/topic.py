@@ -19,6 +19,21 @@ from topup.schemas import DEFAULT_TOPIC
 ENVELOPE = ("topic", "partition", "offset", "key", "value", "timestamp")
 
 
+def spread_small_input(records: DataFrame) -> DataFrame:
+    """Spread a landed topic over the cluster when its scan has too few splits.
+
+    A large archive has far more splits than cores and is returned as is. A
+    small or unsplittable one (a single row group, say) would be decoded by
+    one task; it is then hash-partitioned by ``(partition, offset)``, which
+    also places copies of a record together, so the later copy removal
+    needs no shuffle of its own.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "partition", "offset")
+
+
 def landed_records(archive: DataFrame, topic: str = DEFAULT_TOPIC,
                    columns=ENVELOPE) -> DataFrame:
     """Each record of one topic once, with its own values unchanged.
