@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 # Settings every session of this library wants: UTC wall clock, adaptive
 # execution (coalesces small shuffles, splits skewed partitions), and the
-# RocksDB state store so that streaming state does not live on the JVM heap.
+# RocksDB state store so that streaming state does not live on the JVM heap,
+# committing a changelog per batch instead of a full snapshot.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

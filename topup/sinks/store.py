@@ -19,19 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Overwrite ``<root>/batch_id=N`` with ``df``; an empty frame writes nothing."""
-    if df.isEmpty():
+def write_batch(df: DataFrame, root: str, batch_id: int, skip_empty: bool = True) -> bool:
+    """Overwrite ``<root>/batch_id=N`` with ``df``.
+
+    With ``skip_empty`` an empty frame writes nothing, at the cost of one
+    more job; without it an empty frame writes an empty file with the schema.
+    """
+    if skip_empty and df.isEmpty():
         return False
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
     return True
 
 
-def write_counter_batch(entries: DataFrame, root: str, batch_id: int) -> bool:
+def write_counter_batch(entries: DataFrame, root: str, batch_id: int,
+                        skip_empty: bool = True) -> bool:
     """Write (key, field, value) entries of a batch as counter-store rows."""
     rows = entries.select("key", "field", F.col("value").cast("string"),
                           F.current_timestamp().alias("written_at"))
-    return write_batch(rows, root, batch_id)
+    return write_batch(rows, root, batch_id, skip_empty)
 
 
 def board_entries_as_counters(boards: DataFrame) -> DataFrame:

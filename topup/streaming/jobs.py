@@ -85,9 +85,16 @@ def _start(df: DataFrame, name: str, settings: JobSettings, handler, mode: str =
 
 
 def _persisted(batch: DataFrame, fn) -> None:
+    """Run ``fn`` on a cached, non-empty batch.
+
+    One ``count`` computes the batch (and its state updates) once into the
+    cache; the writes in ``fn`` then read the cache. An empty batch
+    publishes nothing.
+    """
     batch.persist()
     try:
-        fn(batch)
+        if batch.count() > 0:
+            fn(batch)
     finally:
         batch.unpersist()
 
@@ -100,10 +107,12 @@ def start_intake(records: DataFrame, settings: JobSettings) -> StreamingQuery:
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
-            store.write_batch(audits.offset_ranges(b), settings.path("offsets"), batch_id)
+            store.write_batch(audits.offset_ranges(b), settings.path("offsets"), batch_id,
+                              skip_empty=False)
             c = classified_records(b, service=settings.service,
                                    success_code=settings.success_code)
-            store.write_batch(rejects_of(c, dedupe=False), settings.path("quarantine"), batch_id)
+            store.write_batch(rejects_of(c, dedupe=False), settings.path("quarantine"), batch_id,
+                              skip_empty=False)
         _persisted(batch, work)
 
     return _start(records, "intake", settings, handle, mode="append")
@@ -124,13 +133,12 @@ def start_kpis(records: DataFrame, dimension: DataFrame, settings: JobSettings,
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
             named = kpis.name_grains(b, dimension)
-            if not store.write_batch(named, settings.path("kpis"), batch_id):
-                return
+            store.write_batch(named, settings.path("kpis"), batch_id, skip_empty=False)
             entries = layouts.kpi_key_layout(named, settings.prefix)
             boards = store.board_entries_as_counters(
                 layouts.leaderboard_entries(named, settings.prefix))
             store.write_counter_batch(entries.unionByName(boards), settings.path("counters"),
-                                      batch_id)
+                                      batch_id, skip_empty=False)
         _persisted(batch, work)
 
     return _start(totals, "kpis", settings, handle)
@@ -155,11 +163,10 @@ def start_ratio_job(records: DataFrame, settings: JobSettings) -> StreamingQuery
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
             rows = kpis.metric_ratio_rows(b)
-            if not store.write_batch(rows, settings.path("ratios"), batch_id):
-                return
+            store.write_batch(rows, settings.path("ratios"), batch_id, skip_empty=False)
             store.write_counter_batch(layouts.ratio_entries(rows, settings.prefix)
                                       .select("key", "field", "value"),
-                                      settings.path("counters"), batch_id)
+                                      settings.path("counters"), batch_id, skip_empty=False)
         _persisted(batch, work)
 
     return _start(totals, "ratios", settings, handle)
@@ -181,8 +188,7 @@ def start_province_ranking_job(records: DataFrame, dimension: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
-            if not store.write_batch(b, settings.path("scores"), batch_id):
-                return
+            store.write_batch(b, settings.path("scores"), batch_id, skip_empty=False)
             member = F.concat("day", "province")
             boards = b.select(F.explode(F.array(
                 F.struct(F.lit(f"{settings.prefix}-province-allrecharge").alias("key"),
@@ -191,7 +197,7 @@ def start_province_ranking_job(records: DataFrame, dimension: DataFrame,
                          member.alias("member"), F.col("success").cast("double").alias("score")),
             )).alias("_b")).select("_b.*")
             store.write_counter_batch(store.board_entries_as_counters(boards),
-                                      settings.path("counters"), batch_id)
+                                      settings.path("counters"), batch_id, skip_empty=False)
         _persisted(batch, work)
 
     return _start(scores, "scores", settings, handle)
@@ -204,7 +210,8 @@ def start_kpi_grain(records: DataFrame, grain: str, settings: JobSettings) -> St
     totals = kpis.kpi_by(facts, grain)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, settings.path(grain), batch_id)
+        _persisted(batch, lambda b: store.write_batch(b, settings.path(grain), batch_id,
+                                                      skip_empty=False))
 
     return _start(totals, grain, settings, handle)
 
@@ -216,8 +223,9 @@ def start_batch_word_count(lines: DataFrame, settings: JobSettings,
         counts = words.word_count(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
         def work(c: DataFrame) -> None:
-            if store.write_batch(c.drop("batch_id"), settings.path("words"), batch_id):
-                c.select("batch_id", "word", "n").show(preview_rows, truncate=False)
+            store.write_batch(c.drop("batch_id"), settings.path("words"), batch_id,
+                              skip_empty=False)
+            c.select("batch_id", "word", "n").show(preview_rows, truncate=False)
         _persisted(counts, work)
 
     return _start(lines, "words", settings, handle, mode="append")
@@ -229,8 +237,8 @@ def start_running_word_count(lines: DataFrame, settings: JobSettings,
     counts = words.word_count(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_counter_batch(layouts.word_entries(batch, key), settings.path("counters"),
-                                  batch_id)
+        _persisted(batch, lambda b: store.write_counter_batch(
+            layouts.word_entries(b, key), settings.path("counters"), batch_id, skip_empty=False))
 
     return _start(counts, "words", settings, handle)
 
