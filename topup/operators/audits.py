@@ -130,3 +130,56 @@ def offset_ranges(batch: DataFrame) -> DataFrame:
     """Offsets a batch read per partition: smallest, and one past the largest."""
     return batch.groupBy("topic", "partition").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+
+
+def quarantine_summary(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Rejected records per request day and reason.
+
+    The day is the request day only when the request id starts with a valid
+    stamp; other rejects fall under a null day.
+    """
+    rejects = classified.where(F.col("status") == "rejected").select(
+        "partition", "offset", "reason",
+        F.when(F.col("event_time").isNotNull(), F.col("day")).alias("day"))
+    if dedupe:
+        rejects = distinct_records(rejects)
+    return rejects.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+def copy_report(records: DataFrame) -> DataFrame:
+    """Per topic and partition: landed rows, distinct records, and the copies among them.
+
+    Rows equal in (topic, partition, offset) are copies of one record. The
+    first aggregation is per offset, so a partition holding most of the
+    topic is still spread over many tasks; the second is per partition and
+    combines map-side. The repeated offsets are summarised by their number
+    and their smallest and largest, never listed.
+    """
+    per_offset = records.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_n"))
+    repeated = F.col("_n") > 1
+    return per_offset.groupBy("topic", "partition").agg(
+        F.sum("_n").cast("bigint").alias("landed_rows"),
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("copy_rows"),
+        F.count(F.when(repeated, F.lit(1))).alias("repeated_offsets"),
+        F.min(F.when(repeated, F.col("offset"))).alias("first_repeated_offset"),
+        F.max(F.when(repeated, F.col("offset"))).alias("last_repeated_offset"))
+
+
+def resend_report(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Request ids carried by more than one fact record, with the time between arrivals.
+
+    Arrival is the broker timestamp. Count, first and last arrival all
+    combine map-side, so a request id resent very often costs no more than a
+    rare one.
+    """
+    facts = of_status(classified, "fact",
+                      ("partition", "offset", "requestId", "timestamp"), dedupe)
+    per_id = facts.groupBy("requestId").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("timestamp").alias("first_arrival"),
+        F.max("timestamp").alias("last_arrival"))
+    delay = F.floor((F.unix_micros("last_arrival") - F.unix_micros("first_arrival")) / 1000)
+    return per_id.where(F.col("records") > 1).withColumn(
+        "resend_delay_ms", delay.cast("bigint"))

@@ -81,3 +81,16 @@ def named_province_daily(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     from topup.operators.joins import province_lookup
     return province_lookup(kpi_province_codes(facts), dimension).select(
         "day", "province_code", "province", "total", "success")
+
+
+def province_hourly(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per day, hour and province code: orders and successes, then the name (null if unknown).
+
+    The aggregate is small (hours times provinces), so naming it after the
+    shuffle joins a few rows per code instead of every fact.
+    """
+    from topup.operators.joins import province_lookup
+    per_hour = facts.groupBy("day", "hour", "province_code").agg(
+        F.count(F.lit(1)).alias("total"), F.sum("success").cast("bigint").alias("success"))
+    return province_lookup(per_hour, dimension).select(
+        "day", "hour", "province_code", "province", "total", "success")

@@ -236,6 +236,26 @@ def negative_latency_orders(spark: SparkSession, folder: str) -> DataFrame:
     return audits.negative_latency_orders(t.facts(spark, folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected recharge records per request day and reason, to watch the topic's quality."""
+    return audits.quarantine_summary(t.classified(spark, folder))
+
+
+def copy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, how many landed rows repeat a record, and which offsets."""
+    return audits.copy_report(t.messages(spark, folder))
+
+
+def resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Request ids sent again under a new offset, with the delay between first and last."""
+    return audits.resend_report(t.classified(spark, folder))
+
+
+def province_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and successes per hour and province code, named when the code is known."""
+    return rankings.province_hourly(t.facts(spark, folder), t.provinces(spark, folder))
+
+
 def approx_daily_distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
     return audits.approx_daily_distinct_requests(t.classified(spark, folder))
 

@@ -401,6 +401,34 @@ FROM d GROUP BY day"""
 NEGATIVE_LATENCY_ORDERS = _EXACT + """
 SELECT "partition", "offset", day, latency_ms FROM facts WHERE success = 1 AND latency_ms < 0"""
 
+QUARANTINE_SUMMARY = _EXACT + """
+SELECT CASE WHEN event_ts IS NOT NULL THEN substr(requestId, 1, 8) END AS day, reason,
+       count(*) AS rejected
+FROM classified WHERE status = 'rejected' GROUP BY ALL"""
+
+COPY_REPORT = """
+WITH o AS (SELECT topic, "partition", "offset", count(*) AS n
+           FROM recharge_messages GROUP BY topic, "partition", "offset")
+SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS landed_rows, count(*) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS copy_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_offsets,
+       min("offset") FILTER (WHERE n > 1) AS first_repeated_offset,
+       max("offset") FILTER (WHERE n > 1) AS last_repeated_offset
+FROM o GROUP BY topic, "partition\""""
+
+RESEND_REPORT = _EXACT + """
+SELECT requestId, count(*) AS records, min("timestamp") AS first_arrival,
+       max("timestamp") AS last_arrival,
+       CAST(floor((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000) AS BIGINT)
+           AS resend_delay_ms
+FROM fact_rows GROUP BY requestId HAVING count(*) > 1"""
+
+PROVINCE_HOURLY = _EXACT + """
+SELECT f.day, f.hour, f.province_code, p.province, f.total, f.success
+FROM (SELECT day, hour, province_code, count(*) AS total, CAST(sum(success) AS BIGINT) AS success
+      FROM facts GROUP BY day, hour, province_code) f
+LEFT JOIN provinces_dim p ON f.province_code = p.province_code"""
+
 TOPIC_STREAM = """
 SELECT DISTINCT ON ("partition", "offset") topic, "partition", "offset", key, value, "timestamp"
 FROM recharge_messages WHERE topic = 'recharge'"""
