@@ -78,3 +78,28 @@ def test_province_hourly_matches_brute_force(spark, dimension):
            for r in rankings.province_hourly(facts, dimension).collect()}
     assert got == {k: (names.get(k[2]), t, s) for k, (t, s) in want.items()}
     assert got[("20170412", "05", "999")][0] is None
+
+
+def _brute_gaps(rows):
+    by_part = collections.defaultdict(set)
+    for topic, part, off in rows:
+        by_part[(topic, part)].add(off)
+    gaps = set()
+    for (topic, part), offs in by_part.items():
+        ordered = sorted(offs)
+        for a, b in zip(ordered, ordered[1:]):
+            if b > a + 1:
+                gaps.add((topic, part, a + 1, b))
+    return gaps
+
+
+@pytest.mark.parametrize("bucket", [1, 3, 4, 1 << 20])
+def test_offset_gaps_match_brute_force_across_slices(spark, bucket):
+    present = {0: [0, 1, 2, 5, 6, 9, 10, 11, 12, 20, 21, 23, 24, 40],
+               1: [7, 8, 9],
+               2: [3, 100]}
+    rows = [("recharge", p, o) for p, offs in present.items() for o in offs]
+    rows += [("recharge", 0, 5), ("recharge", 0, 40), ("other", 0, 0), ("other", 0, 9)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    got = {tuple(r) for r in audits.offset_gaps(df, bucket=bucket).collect()}
+    assert got == _brute_gaps(rows)

@@ -14,13 +14,22 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.005
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+# Width, in offsets, of the slices in which gap boundaries are paired.
+GAP_BUCKET = 1 << 20
+
+
+def offset_gaps(records: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     """Maximal runs of offsets missing between each partition's first and last offset.
 
     A gap starts after a present offset whose successor is absent and ends
     at a present offset whose predecessor is absent. Both are found with
-    anti-joins spread over all offsets, so no task ever holds a whole topic
-    partition; only the gap boundaries, a small set, are paired up by rank.
+    anti-joins spread over all offsets. Starts and ends alternate along the
+    offsets, so each start pairs with the next boundary. That pairing runs
+    within slices of ``bucket`` offsets; a gap that crosses slices pairs the
+    last start of a slice with the first boundary of the next slice that has
+    any, through one summary row per slice. No task holds more than a slice
+    of boundaries or a partition's slice summaries, however large or
+    gap-ridden one topic partition is.
     """
     key = ["topic", "partition", "offset"]
     present = records.select(*key)
@@ -32,17 +41,29 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     starts = (present.join(succ_known, key, "left_anti").distinct()
               .join(bounds, ["topic", "partition"])
               .where(F.col("offset") < F.col("_hi"))
-              .select("topic", "partition", (F.col("offset") + 1).alias("gap_from")))
+              .select("topic", "partition", (F.col("offset") + 1).alias("pos"),
+                      F.lit(0).alias("kind")))
     ends = (present.join(pred_known, key, "left_anti").distinct()
             .join(bounds, ["topic", "partition"])
             .where(F.col("offset") > F.col("_lo"))
-            .select("topic", "partition", F.col("offset").alias("gap_until")))
-    w_s = Window.partitionBy("topic", "partition").orderBy("gap_from")
-    w_e = Window.partitionBy("topic", "partition").orderBy("gap_until")
-    starts = starts.withColumn("_i", F.row_number().over(w_s))
-    ends = ends.withColumn("_i", F.row_number().over(w_e))
-    return starts.join(ends, ["topic", "partition", "_i"]).select(
-        "topic", "partition", "gap_from", "gap_until")
+            .select("topic", "partition", F.col("offset").alias("pos"), F.lit(1).alias("kind")))
+    slice_key = ["topic", "partition", "_b"]
+    marks = starts.unionByName(ends).withColumn("_b", F.floor(F.col("pos") / bucket))
+    w = Window.partitionBy(*slice_key).orderBy("pos")
+    local = (marks.withColumn("_next", F.lead("pos").over(w))
+             .withColumn("_next_kind", F.lead("kind").over(w)))
+    within = local.where((F.col("kind") == 0) & (F.col("_next_kind") == 1)).select(
+        "topic", "partition", F.col("pos").alias("gap_from"), F.col("_next").alias("gap_until"))
+    slices = marks.groupBy(*slice_key).agg(
+        F.min("pos").alias("_first"), F.min_by("kind", "pos").alias("_first_kind"),
+        F.max("pos").alias("_last"), F.max_by("kind", "pos").alias("_last_kind"))
+    ws = Window.partitionBy("topic", "partition").orderBy("_b")
+    across = (slices.withColumn("_next", F.lead("_first").over(ws))
+              .withColumn("_next_kind", F.lead("_first_kind").over(ws))
+              .where((F.col("_last_kind") == 0) & (F.col("_next_kind") == 1))
+              .select("topic", "partition", F.col("_last").alias("gap_from"),
+                      F.col("_next").alias("gap_until")))
+    return within.unionByName(across)
 
 
 def intake_reconciliation(classified: DataFrame, dedupe: bool = True) -> DataFrame:
