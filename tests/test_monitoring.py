@@ -103,3 +103,14 @@ def test_offset_gaps_match_brute_force_across_slices(spark, bucket):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
     got = {tuple(r) for r in audits.offset_gaps(df, bucket=bucket).collect()}
     assert got == _brute_gaps(rows)
+
+
+def test_result_code_mix_shares_add_up(spark):
+    df = envelopes(spark, edge_messages(), copies=(2,))
+    rows = audits.result_code_mix(classified_records(df)).collect()
+    got = {(r["day"], r["result_code"]): (r["total"], r["share"]) for r in rows}
+    # The copied failure counts once; the upper-case service name is not an exact match.
+    assert got[("20170412", "9999")] == (1, 1 / 8)
+    assert got[("20170412", "0000")] == (7, 7 / 8)
+    assert got[("20170413", "9999")] == (1, 1.0)
+    assert len(got) == 3

@@ -204,3 +204,19 @@ def resend_report(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     delay = F.floor((F.unix_micros("last_arrival") - F.unix_micros("first_arrival")) / 1000)
     return per_id.where(F.col("records") > 1).withColumn(
         "resend_delay_ms", delay.cast("bigint"))
+
+
+def result_code_mix(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Recharge notifications per request day and result code, with each code's share of the day.
+
+    Success is the one code that counts as paid; the others tell which
+    failures dominate. The share divides by the day's total after the
+    aggregation, a small join over days.
+    """
+    facts = of_status(classified, "fact", ("partition", "offset", "day", "bussinessRst"), dedupe)
+    per_code = facts.groupBy("day", F.col("bussinessRst").alias("result_code")).agg(
+        F.count(F.lit(1)).alias("total"))
+    per_day = per_code.groupBy("day").agg(F.sum("total").alias("_day_total"))
+    return per_code.join(per_day, "day").select(
+        "day", "result_code", "total",
+        (F.col("total") / F.col("_day_total")).alias("share"))

@@ -251,6 +251,11 @@ def resend_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.resend_report(t.classified(spark, folder))
 
 
+def result_code_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Notifications per day and result code, with the code's share of the day."""
+    return audits.result_code_mix(t.classified(spark, folder))
+
+
 def province_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and successes per hour and province code, named when the code is known."""
     return rankings.province_hourly(t.facts(spark, folder), t.provinces(spark, folder))

@@ -423,6 +423,12 @@ SELECT requestId, count(*) AS records, min("timestamp") AS first_arrival,
            AS resend_delay_ms
 FROM fact_rows GROUP BY requestId HAVING count(*) > 1"""
 
+RESULT_CODE_MIX = _EXACT + """,
+c AS (SELECT substr(requestId, 1, 8) AS day, bussinessRst AS result_code, count(*) AS total
+      FROM classified WHERE status = 'fact' GROUP BY ALL)
+SELECT day, result_code, total, CAST(total AS DOUBLE) / sum(total) OVER (PARTITION BY day) AS share
+FROM c"""
+
 PROVINCE_HOURLY = _EXACT + """
 SELECT f.day, f.hour, f.province_code, p.province, f.total, f.success
 FROM (SELECT day, hour, province_code, count(*) AS total, CAST(sum(success) AS BIGINT) AS success
