@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import math
 
 import pytest
 
@@ -114,3 +115,23 @@ def test_result_code_mix_shares_add_up(spark):
     assert got[("20170412", "0000")] == (7, 7 / 8)
     assert got[("20170413", "9999")] == (1, 1.0)
     assert len(got) == 3
+
+
+def test_hourly_latency_quantiles_match_exact_ranks_on_small_groups(spark):
+    # Made-up latencies: one hour and province with 25 successes, another with one.
+    rows = [("20170412", "03", "100", 1, 10 * i + (i % 3)) for i in range(25)]
+    rows += [("20170412", "03", "100", 0, 0), ("20170412", "04", None, 1, 7)]
+    facts = spark.createDataFrame(
+        rows, "day string, hour string, province_code string, success bigint, latency_ms bigint")
+    got = {(r["day"], r["hour"], r["province_code"]): tuple(r)[3:]
+           for r in audits.hourly_latency_quantiles(facts).collect()}
+
+    def exact(values, p):
+        ordered = sorted(values)
+        return ordered[max(math.ceil(p * len(ordered)) - 1, 0)]
+
+    busy = [r[4] for r in rows[:25]]
+    assert got[("20170412", "03", "100")] == (25, exact(busy, 0.5), exact(busy, 0.9),
+                                              exact(busy, 0.99))
+    assert got[("20170412", "04", None)] == (1, 7, 7, 7)
+    assert len(got) == 2

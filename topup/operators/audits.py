@@ -140,11 +140,24 @@ def approx_daily_distinct_requests(classified: DataFrame, dedupe: bool = True) -
         F.approx_count_distinct("requestId", DISTINCT_RSD).alias("distinct_requests"))
 
 
-def approx_daily_latency_quantiles(facts: DataFrame) -> DataFrame:
+def _latency_quantiles(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Success count and approximate latency quantiles per group, from mergeable sketches."""
     q = F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    per_day = successes(facts).groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return per_day.select("day", "n", *[F.col("_q")[i].cast("bigint").alias(c)
-                                        for i, c in enumerate(("p50", "p90", "p99"))])
+    per_group = successes(facts).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return per_group.select(*keys, "n", *[F.col("_q")[i].cast("bigint").alias(c)
+                                          for i, c in enumerate(("p50", "p90", "p99"))])
+
+
+def approx_daily_latency_quantiles(facts: DataFrame) -> DataFrame:
+    return _latency_quantiles(facts, ["day"])
+
+
+def hourly_latency_quantiles(facts: DataFrame) -> DataFrame:
+    """Per day, hour and province code: approximate p50, p90 and p99 of success latency.
+
+    A null province code is its own group.
+    """
+    return _latency_quantiles(facts, ["day", "hour", "province_code"])
 
 
 def offset_ranges(batch: DataFrame) -> DataFrame:

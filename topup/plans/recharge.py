@@ -251,6 +251,11 @@ def resend_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.resend_report(t.classified(spark, folder))
 
 
+def hourly_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate success latency quantiles per hour and province code, to find slow regions."""
+    return audits.hourly_latency_quantiles(t.facts(spark, folder))
+
+
 def result_code_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Notifications per day and result code, with the code's share of the day."""
     return audits.result_code_mix(t.classified(spark, folder))
