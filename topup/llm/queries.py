@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topup.llm import contamination, packing, quality, secret_scan, token_store
+from topup.llm import (contamination, packing, quality, repeated_lines, secret_scan, similar_sets,
+                       token_store, toxicity)
 from topup.llm.staging import staged
 from topup.llm.tokens import WORD_TOKENIZER
 from topup.plans.tables import table
@@ -52,3 +53,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                                              table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that an earlier one has, and what was cut where."""
+    return repeated_lines.remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same runs of four words."""
+    return similar_sets.similar_groups(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the ids is never learned from."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn_toxicity(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
