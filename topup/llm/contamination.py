@@ -32,9 +32,14 @@ def normal_words(text: Column) -> Column:
 
 
 def window_hashes(words: str, size: int) -> str:
-    """SQL for the hashes of all runs of ``size`` words, in order."""
-    return (f"if(size({words}) >= {size}, transform(sequence(1, size({words}) - {size} + 1), "
-            f"i -> xxhash64(slice({words}, i, {size}))), cast(array() as array<bigint>))")
+    """SQL for the hashes of all runs of ``size`` words, in order.
+
+    The words are named one by one, as a slice would copy the whole array for every run;
+    an array of the same words has the same hash.
+    """
+    run = ", ".join(f"{words}[i + {k}]" for k in range(size))
+    return (f"if(size({words}) >= {size}, transform(sequence(0, size({words}) - {size}), "
+            f"i -> xxhash64({run})), cast(array() as array<bigint>))")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -64,34 +69,43 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
     windows = benchmark_windows(benchmark, window)
     sizes = {r["size"]: r["count"] for r in
              windows.groupBy(F.size("run").alias("size")).count().collect()}
-    if sum(sizes.values()) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    small = sum(sizes.values()) <= BROADCAST_WINDOWS
+    keys = windows.select("hash").distinct()
     # The hashes of all window sizes stand in one array, size after size; ``starts`` says
-    # where those of a size begin. A last entry stands for the document itself.
+    # where those of a size begin.
     order = sorted(sizes)
-    hashes = ", ".join(window_hashes("words", s) for s in order)
+    hashes = ", ".join(window_hashes("words", s) for s in order) or "cast(array() as array<bigint>)"
+    split = docs.select("doc_id", F.xxhash64("text").alias("version"),
+                        normal_words(F.col("text")).alias("words"))
+    possible = (split.select("doc_id", "version", F.posexplode(F.expr(f"concat({hashes})")).alias("at", "hash"))
+                .join(F.broadcast(keys) if small else keys, "hash", "left_semi")
+                .groupBy("doc_id", "version").agg(F.collect_set("at").alias("places"))
+                .select(F.struct("doc_id", "version").alias("held"), "places"))
+    # Only documents with possible hits are read again, to compare word for word.
     starts, before = [], "0"
     for s in order:
-        starts.append(f"when {s} then {before}")
+        starts.append(f"struct({before} as base, {s} as size)")
         before += f" + greatest(size(words) - {s} + 1, 0)"
-    start = f"case size(run) {' '.join(starts)} end" if order else "0"
-    probes = (docs.select("doc_id", normal_words(F.col("text")).alias("words"))
-              .select("doc_id", "words", F.expr("size(words)").alias("n_words"), F.posexplode(
-                  F.expr(f"concat({hashes + ', ' if order else ''}array(xxhash64(doc_id)))"))
-                  .alias("at", "hash"))
-              .withColumn("whole", F.expr(f"at = {before}")))
-    hits = (probes.join(windows, "hash", "left")
-            .where(F.expr("whole or run is not null"))
-            .withColumn("first", F.expr(f"at - ({start})"))
-            .withColumn("hit", F.expr("not whole and slice(words, first + 1, size(run)) = run"))
-            .where("whole or hit")
-            .select("doc_id", "n_words",
-                    F.expr("if(hit, struct(first, first + size(run) as end), null)").alias("span"),
-                    F.expr("if(hit, items, null)").alias("items")))
-    found = hits.groupBy("doc_id").agg(
-        F.max("n_words").cast("long").alias("n_words"),
-        F.sort_array(F.collect_set("span")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    found_in = f"element_at(filter(array({', '.join(starts)}), b -> b.base <= p), -1)" if order \
+        else "struct(0 as base, 0 as size)"
+    runs = (split.join(possible, F.struct("doc_id", "version").eqNullSafe(F.col("held")))
+            .select("doc_id", F.explode(F.expr(f"""transform(transform(places,
+                p -> struct(p as at, {found_in} as w)), x -> struct(
+                    cast(x.at - x.w.base as int) as first, 
+                    transform(sequence(0, x.w.size - 1), k -> words[x.at - x.w.base + k]) as run))"""))
+                    .alias("window")).select("doc_id", "window.first", "window.run"))
+    listed = windows.select("run", "items")
+    hits = (runs.join(F.broadcast(listed) if small else listed, "run")
+            .groupBy("doc_id").agg(
+                F.sort_array(F.collect_set(F.expr("struct(first, first + size(run) as end)"))).alias("spans"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+            .withColumnRenamed("doc_id", "hit_id"))
+    counted = split.select("doc_id", F.size("words").cast("long").alias("n_words")).groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"))
+    found = counted.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+        "doc_id", "n_words",
+        F.coalesce("spans", F.expr("cast(array() as array<struct<first:int,end:int>>)")).alias("spans"),
+        F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items"))
     covered = """aggregate(spans, struct(0L as n, 0L as upto), (a, s) -> struct(
         a.n + greatest(s.end - greatest(s.first, a.upto), 0L) as n,
         greatest(a.upto, s.end) as upto), a -> a.n)"""

@@ -9,9 +9,9 @@ the next one is grown. The list is applied as one conditional expression.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,12 +69,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     near = keyed.selectExpr("words", *kept, """filter(runs, (x, i) ->
         shiftright(x, 24) = shiftright(get(runs, i - 1), 24)
         or shiftright(x, 24) = shiftright(get(runs, i + 1), 24)) as runs""")
-    same = f"slice(words, {place} + 1, 3) = slice(words, {place.replace('x', 'get(runs, i {})')} + 1, 3)"
+    def same(other: str) -> str:
+        there = place.replace("x", f"get(runs, {other})")
+        return " and ".join(f"get(words, {place} + {k}) = get(words, {there} + {k})" for k in range(3))
+
     equal = near.selectExpr(*kept, f"""sort_array(transform(filter(runs, (x, i) ->
-        {same.format('- 1')} or {same.format('+ 1')}), x -> {place})) as places""")
-    return equal.selectExpr(*kept, """cast(aggregate(transform(places, (p, i) ->
-        least(3, coalesce(get(places, i + 1) - p, 3))), 0, (a, b) -> a + b) as long)
-        as n_repeat_words""")
+        ({same('i - 1')}) or ({same('i + 1')})), x -> {place})) as places""")
+    # A generator keeps later filters from being pushed below, where each use of a column
+    # would compute all the steps above again.
+    return equal.selectExpr(f"""inline(array(struct({', '.join(kept)}, cast(aggregate(
+        transform(places, (p, i) -> least(3, coalesce(get(places, i + 1) - p, 3))),
+        0, (a, b) -> a + b) as long) as n_repeat_words)))""")
 
 
 @dataclass(frozen=True)
@@ -117,46 +122,56 @@ def labelled_cases(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS
 def learn_rules(cases: list[tuple[dict, int]], cuts: dict[str, list[float]]) -> list[Rule]:
     """An ordered list of rules that cover low-quality cases. No cases give no rules."""
 
-    def covers(rule, case):
-        return all((case[f] >= k) == above for f, above, k in rule)
+    names = list(FEATURES)
+    bins = np.array([[c[f] for f in names] for c, _ in cases], np.int64).reshape(-1, len(names))
+    many = np.array([n for _, n in cases], float)
+    bad = np.array([c["bad"] for c, _ in cases], bool)
+    held = np.array([c["held"] for c, _ in cases], bool)
 
-    def tally(rule, rows):
-        hit = [(c["bad"], n) for c, n in rows if covers(rule, c)]
-        return sum(n for bad, n in hit if bad), sum(n for bad, n in hit if not bad)
+    def covers(rule):
+        inside = np.ones(len(many), bool)
+        for f, above, k in rule:
+            inside &= (bins[:, f] >= k) == above
+        return inside
 
-    def purity(bad, good):
-        return math.log2((bad + 1e-9) / (bad + good + 1e-9))
+    def tally(inside):
+        return many[inside & bad].sum(), many[inside & ~bad].sum()
 
     def worth(rule, rows):
-        bad, good = tally(rule, rows)
-        return (bad + 1) / (bad + good + 2)
-
-    options = [(f, above, k) for f in FEATURES for k in range(1, len(cuts[f]) + 1)
-               for above in (True, False)]
-    rules, left = [], cases
+        b, g = tally(rows & covers(rule))
+        return (b + 1) / (b + g + 2)
+
+    def best_condition(inside):
+        """The condition with the highest gain in purity, weighed by the bad cases it keeps."""
+        b, g = tally(inside)
+        found = (0.0, None)
+        for f, name in enumerate(names):
+            last = len(cuts[name]) + 1
+            totals = [np.bincount(bins[x, f], many[x], last) for x in (inside & bad, inside & ~bad)]
+            above = [t[::-1].cumsum()[::-1][1:] for t in totals]
+            for side in (True, False):
+                kb, kg = above if side else (b - above[0], g - above[1])
+                gain = kb * (np.log2((kb + 1e-9) / (kb + kg + 1e-9)) - np.log2((b + 1e-9) / (b + g + 1e-9)))
+                if len(gain) and gain.max() > found[0] + 1e-9:
+                    found = (gain.max(), (f, side, int(gain.argmax()) + 1))
+        return found[1]
+
+    rules, left = [], np.ones(len(many), bool)
     while len(rules) < MOST_RULES:
-        grow = [x for x in left if not x[0]["held"]]
-        held = [x for x in left if x[0]["held"]]
-        rule, inside = [], grow
-        bad, good = tally(rule, inside)
-        while good and bad and len(rule) < MOST_CONDITIONS:
-            gains = []
-            for option in options:
-                b, g = tally([option], inside)
-                gains.append((b * (purity(b, g) - purity(bad, good)), option))
-            gain, option = max(gains)
-            if gain <= 0:
+        rule, inside = [], left & ~held
+        while all(tally(inside)) and len(rule) < MOST_CONDITIONS:
+            condition = best_condition(inside)
+            if condition is None:
                 break
-            rule.append(option)
-            inside = [x for x in inside if covers([option], x[0])]
-            bad, good = tally([], inside)
-        while len(rule) > 1 and worth(rule[:-1], held) >= worth(rule, held):
+            rule.append(condition)
+            inside &= covers([condition])
+        while len(rule) > 1 and worth(rule[:-1], left & held) >= worth(rule, left & held):
             rule = rule[:-1]
-        bad, good = tally(rule, left)
-        if not rule or bad < LEAST_COVERED or bad < LEAST_PRECISION * (bad + good):
+        b, g = tally(left & covers(rule))
+        if not rule or b < LEAST_COVERED or b < LEAST_PRECISION * (b + g):
             break
-        rules.append(tuple(Condition(f, above, cuts[f][k - 1]) for f, above, k in rule))
-        left = [x for x in left if not covers(rule, x[0])]
+        rules.append(tuple(Condition(names[f], above, cuts[names[f]][k - 1]) for f, above, k in rule))
+        left &= ~covers(rule)
     return rules
 
 
