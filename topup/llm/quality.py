@@ -62,19 +62,22 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "cast(length(array_join(words, '')) as long) as word_chars",
         "cast(size(lines) as long) as n_lines",
         "cast(size(lines) - size(array_distinct(lines)) as long) as n_dup_lines",
-        """if(size(words) < 3, cast(array() as array<bigint>), sort_array(transform(
-             sequence(0L, size(words) - 3L), i -> shiftleft(
-               xxhash64(words[i], words[i + 1], words[i + 2]), 24) | i))) as runs""")
+        """if(size(words) < 3, cast(array() as array<bigint>), sort_array(slice(transform(
+             arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words))),
+             (run, i) -> shiftleft(xxhash64(run), 24) | i), 1, size(words) - 2))) as runs""")
     kept = [c for c in keyed.columns if c not in ("words", "runs")]
-    near = keyed.selectExpr("words", *kept, """filter(runs, (x, i) ->
-        shiftright(x, 24) = shiftright(get(runs, i - 1), 24)
-        or shiftright(x, 24) = shiftright(get(runs, i + 1), 24)) as runs""")
+    # Each run with those before and after it in the order of hashes.
+    near = keyed.selectExpr("words", *kept, """filter(transform(arrays_zip(
+        runs, concat(array(cast(null as bigint)), runs), slice(runs, 2, size(runs) + 1)),
+        z -> named_struct('x', z.runs, 'a', z.`1`, 'b', z.`2`)), z -> z.x is not null and (
+        shiftright(z.x, 24) <=> shiftright(z.a, 24) or shiftright(z.x, 24) <=> shiftright(z.b, 24))) as runs""")
+
     def same(other: str) -> str:
-        there = place.replace("x", f"get(runs, {other})")
-        return " and ".join(f"get(words, {place} + {k}) = get(words, {there} + {k})" for k in range(3))
+        here, there = place.replace("x", "z.x"), place.replace("x", other)
+        return " and ".join(f"get(words, {here} + {k}) = get(words, {there} + {k})" for k in range(3))
 
-    equal = near.selectExpr(*kept, f"""sort_array(transform(filter(runs, (x, i) ->
-        ({same('i - 1')}) or ({same('i + 1')})), x -> {place})) as places""")
+    equal = near.selectExpr(*kept, f"""sort_array(transform(filter(runs, z ->
+        ({same('z.a')}) or ({same('z.b')})), z -> {place.replace('x', 'z.x')})) as places""")
     # A generator keeps later filters from being pushed below, where each use of a column
     # would compute all the steps above again.
     return equal.selectExpr(f"""inline(array(struct({', '.join(kept)}, cast(aggregate(
