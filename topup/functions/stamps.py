@@ -27,7 +27,7 @@ def stamp_millis(text: Column, exact: bool = False) -> Column:
     ``exact``) forming a valid date and a valid 24-hour time; otherwise the
     result is null.
     """
-    pattern = "^[0-9]{17}$" if exact else "^[0-9]{17}"
+    pattern = r"^[0-9]{17}\z" if exact else "^[0-9]{17}"
     date = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"),
                     F.substring(text, 7, 2)).try_cast("date")
     hh = F.substring(text, 9, 2).try_cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def tokens(line: Column) -> Column:
     """The array of words of a line."""
-    return F.when(line.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
+    return F.when(line.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(
         F.split(F.rtrim(line), " ", -1))
 
 

@@ -35,7 +35,7 @@ REJECT_REASONS = (
     "bad_notify_time",
 )
 
-FEE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+FEE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def of_topic(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

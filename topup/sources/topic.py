@@ -91,8 +91,7 @@ def subscribe(spark: SparkSession, brokers: str, topic: str = DEFAULT_TOPIC,
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return envelope_from_broker(reader.load())
