@@ -1,8 +1,10 @@
 """Finding benchmark passages in training documents.
 
-The benchmark's windows of 13 normalised words are a small hash table. Every window of a
-document probes it, hits are compared word for word, and the words that any hit covers are
-counted, so that documents (or passages) that repeat the benchmark can be taken out.
+The benchmark's windows of 13 normalised words are a small hash table. A document is scanned
+in blocks of 7 words side by side: every window of 13 words holds one of them whole, so the
+blocks that some benchmark window has point to all windows that may be hits. These are compared
+word for word, and the words that any hit covers are counted, so that documents that repeat the
+benchmark can be taken out.
 """
 
 from __future__ import annotations
@@ -31,15 +33,19 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def window_hashes(words: str, size: int) -> str:
-    """SQL for the hashes of all runs of ``size`` words, in order.
+def block_words(size: int) -> int:
+    """Words of a block, so short that every window of ``size`` words holds a whole one."""
+    return (size + 1) // 2
 
-    The words are named one by one, as a slice would copy the whole array for every run;
-    an array of the same words has the same hash.
-    """
-    run = ", ".join(f"{words}[i + {k}]" for k in range(size))
-    return (f"if(size({words}) >= {size}, transform(sequence(0, size({words}) - {size}), "
-            f"i -> xxhash64({run})), cast(array() as array<bigint>))")
+
+def block_hashes(words: str, size: int) -> str:
+    """SQL for the place and hash of every block, side by side, that a window of ``size`` words
+    may hold. The words are named one by one, as a slice would copy the array for each."""
+    n = block_words(size)
+    block = ", ".join(f"{words}[i + {k}]" for k in range(n))
+    return (f"if(size({words}) >= {size}, transform(sequence(0, size({words}) - {n}, {n}), "
+            f"i -> struct({size} as size, i as at, xxhash64({block}, {size}) as hash)), "
+            "cast(array() as array<struct<size:int,at:int,hash:bigint>>))")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -54,7 +60,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
         f"transform(sequence(1, size(words) - {size} + 1), i -> slice(words, i, {size}))"))
         .alias("run"))
     return (runs.groupBy("run").agg(F.collect_set("item").alias("items"))
-            .select(F.expr("xxhash64(run)").alias("hash"), "run", "items"))
+            .select("run", "items"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame,
@@ -70,30 +76,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
     sizes = {r["size"]: r["count"] for r in
              windows.groupBy(F.size("run").alias("size")).count().collect()}
     small = sum(sizes.values()) <= BROADCAST_WINDOWS
-    keys = windows.select("hash").distinct()
-    # The hashes of all window sizes stand in one array, size after size; ``starts`` says
-    # where those of a size begin.
-    order = sorted(sizes)
-    hashes = ", ".join(window_hashes("words", s) for s in order) or "cast(array() as array<bigint>)"
+    keys = windows.select(F.explode(F.expr(
+        "transform(sequence(0, size(run) - int((size(run) + 1) div 2)), "
+        "i -> xxhash64(slice(run, i + 1, int((size(run) + 1) div 2)), size(run)))")).alias("hash")).distinct()
+    blocks = ", ".join(block_hashes("words", s) for s in sorted(sizes)) or \
+        "cast(array() as array<struct<size:int,at:int,hash:bigint>>)"
     split = docs.select("doc_id", F.xxhash64("text").alias("version"),
                         normal_words(F.col("text")).alias("words"))
-    possible = (split.select("doc_id", "version", F.posexplode(F.expr(f"concat({hashes})")).alias("at", "hash"))
+    possible = (split.select("doc_id", "version", F.explode(F.expr(f"concat({blocks})")).alias("block"))
+                .select("doc_id", "version", "block.size", "block.at", "block.hash")
                 .join(F.broadcast(keys) if small else keys, "hash", "left_semi")
-                .groupBy("doc_id", "version").agg(F.collect_set("at").alias("places"))
-                .select(F.struct("doc_id", "version").alias("held"), "places"))
-    # Only documents with possible hits are read again, to compare word for word.
-    starts, before = [], "0"
-    for s in order:
-        starts.append(f"struct({before} as base, {s} as size)")
-        before += f" + greatest(size(words) - {s} + 1, 0)"
-    found_in = f"element_at(filter(array({', '.join(starts)}), b -> b.base <= p), -1)" if order \
-        else "struct(0 as base, 0 as size)"
+                .groupBy("doc_id", "version").agg(F.collect_set(F.struct("size", "at")).alias("blocks"))
+                .select(F.struct("doc_id", "version").alias("held"), "blocks"))
+    # Only documents with possible hits are read again, to compare every window that holds
+    # such a block word for word.
     runs = (split.join(possible, F.struct("doc_id", "version").eqNullSafe(F.col("held")))
-            .select("doc_id", F.explode(F.expr(f"""transform(transform(places,
-                p -> struct(p as at, {found_in} as w)), x -> struct(
-                    cast(x.at - x.w.base as int) as first, 
-                    transform(sequence(0, x.w.size - 1), k -> words[x.at - x.w.base + k]) as run))"""))
-                    .alias("window")).select("doc_id", "window.first", "window.run"))
+            .select("doc_id", "words", F.explode(F.expr("""array_distinct(flatten(transform(blocks,
+                b -> transform(sequence(greatest(b.at + int((b.size + 1) div 2) - b.size, 0),
+                                        least(b.at, size(words) - b.size)),
+                               f -> struct(f as first, b.size as size)))))""")).alias("w"))
+            .select("doc_id", "w.first", F.expr("slice(words, w.first + 1, w.size)").alias("run")))
     listed = windows.select("run", "items")
     hits = (runs.join(F.broadcast(listed) if small else listed, "run")
             .groupBy("doc_id").agg(
