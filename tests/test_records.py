@@ -148,3 +148,16 @@ def test_facts_columns(edge):
     assert facts_of(classified_records(edge)).columns == [
         "partition", "offset", "day", "hour", "minute", "province_code", "event_time",
         "success", "amount", "latency_ms"]
+
+
+def test_only_one_whole_json_object_is_well_formed(spark):
+    # Messages corrupted on purpose for the test.
+    good = '{"serviceName": "s", "chargefee": %s}'
+    cases = {good % "1000.50": "1000.50", good % "12345678.90": "12345678.90", good % '"10.50"': "10.50",
+             good % "7": "7", good % "7" + " junk": None, good % "7" + good % "7": None,
+             good % "7" + "," + good % "7": None, good % "7" + "]": None, good % "NaN": None,
+             "{'chargefee': '7'}": None, "null": None, "[]": None, "": None}
+    df = spark.createDataFrame([(v,) for v in cases], "value string")
+    got = {r["value"]: r for r in decode_log(df).collect()}
+    assert {v: r["chargefee"] for v, r in got.items()} == cases
+    assert {v for v, r in got.items() if r["malformed"]} == {v for v, fee in cases.items() if fee is None}

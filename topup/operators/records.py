@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from topup.functions import stamps
 from topup.functions.text import ascii_lower
-from topup.schemas import (CORRUPT_FIELD, DEFAULT_TOPIC, FACT_COLUMNS, LOG_FIELDS,
+from topup.schemas import (DEFAULT_TOPIC, FACT_COLUMNS, LOG_FIELDS,
                            LOG_JSON_SCHEMA, MONEY, RECHARGE_SERVICE, SUCCESS_CODE)
 
 RECORD_KEY = ("partition", "offset")
@@ -51,22 +51,33 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def number_text(value: Column, field: str, parsed: Column) -> Column:
+    """A parsed field as the message writes it: the parser shortens numbers with a fraction
+    (``1000.50`` becomes ``1000.5``), so their digits are taken from the message."""
+    written = F.regexp_extract_all(value, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == parsed.try_cast("double"))
+    return F.when(parsed.contains("."), F.coalesce(F.try_element_at(same, F.lit(-1)), parsed)).otherwise(parsed)
+
+
 def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the six log fields as text, plus ``malformed`` for undecodable values.
 
-    A value is malformed when it is null, empty or not a JSON object. Field
-    names match exactly; other fields are ignored.
+    A value is malformed when it is anything but one JSON object: null, empty, truncated,
+    or followed by more text. Field names match exactly; other fields are ignored.
 
-    The parse is emitted by a generator, which filters on the decoded fields
-    cannot be pushed below; otherwise the optimizer would inline the parse
-    into every pushed-down predicate and decode each message twice.
+    The parser stops at the end of the first object, so the value is read as the first
+    element of an array, which fails or gets longer where more follows. The parse is emitted
+    by a generator, which filters on the decoded fields cannot be pushed below; otherwise the
+    optimizer would inline the parse into every pushed-down predicate and decode each message
+    twice.
     """
-    parsed = F.from_json(F.col(value), LOG_JSON_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    parsed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(",{}]")), LOG_JSON_SCHEMA,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     with_json = records.select(*records.columns,
-                               F.inline(F.array(F.struct(parsed.alias("_log")))))
-    malformed = F.col("_log").isNull() | F.col(f"_log.{CORRUPT_FIELD}").isNotNull()
-    fields = [F.when(~malformed, F.col(f"_log.{f}")).alias(f) for f in LOG_FIELDS]
+                               F.inline(F.array(F.struct(parsed.alias("_logs")))))
+    log = F.get("_logs", F.lit(0))
+    malformed = F.coalesce((F.size("_logs") != 2) | log.isNull(), F.lit(True))
+    fields = [F.when(~malformed, number_text(F.col(value), f, log[f])).alias(f) for f in LOG_FIELDS]
     return with_json.select(*records.columns, *fields, malformed.alias("malformed"))
 
 

@@ -21,14 +21,10 @@ LOG_FIELDS = (
     "provinceCode",
 )
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# JSON schema used to decode a message value. Every field is read as text, so
-# a JSON number comes back as its digits and a nested value as its JSON text.
-LOG_JSON_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in LOG_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
-)
+# JSON schema used to decode message values. Every field is read as text, so
+# a nested value comes back as its JSON text.
+LOG_JSON_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(f, T.StringType(), True) for f in LOG_FIELDS]))
 
 # One record of the topic as landed or as delivered by the broker.
 ENVELOPE_SCHEMA = T.StructType([
