@@ -84,7 +84,7 @@ def test_records_from_positions(spark):
     kept = topic.records_from_positions(df, pos)
     got = sorted((r["partition"], r["offset"]) for r in kept.collect())
     assert got == [(0, 3), (0, 4), (1, 0), (1, 1), (1, 2)]
-    assert json.loads(topic.starting_offsets(pos)) == {"recharge": {"0": 3, "9": 0}}
+    assert json.loads(topic.starting_offsets(pos, [0, 1])) == {"recharge": {"0": 3, "1": -2}}
 
 
 def test_publish_rows_partition_is_non_negative_modulo(spark):

@@ -11,7 +11,8 @@ from topup.operators.records import recharge_facts
 from topup.sinks import store
 from topup.sources.dimensions import dimension_from_lines
 from topup.streaming import jobs
-from topup.streaming.sources import landed_stream, line_files_stream, topic_records
+from topup.streaming.sources import (land_records, landed_stream, line_files_stream,
+                                     topic_records)
 
 D = decimal.Decimal
 MESSAGES = edge_messages()
@@ -142,12 +143,25 @@ def test_word_counts_per_batch_and_running(spark, run_dir):
         ("Streaming-wc", "a", "3"), ("Streaming-wc", "b", "1")]
 
 
-def test_copies_in_a_stream_count_once(spark, run_dir, dimension):
-    land(envelopes(spark, MESSAGES, copies=(0, 1, 1)), f"{run_dir}/in", 0)
+def test_copies_of_landed_records_count_once(spark, run_dir, dimension):
+    land_records(envelopes(spark, MESSAGES, copies=(0, 1, 1)), f"{run_dir}/in/c0", 2)
+    land_records(envelopes(spark, MESSAGES, copies=(2,)), f"{run_dir}/in/c0", 1)
     s = run_kpis(spark, run_dir, dimension)
     assert daily(spark, s.out) == EXPECTED_DAILY
 
 
+def test_records_behind_another_partition_count(spark, run_dir, dimension):
+    ahead = envelopes(spark, MESSAGES[:1], partition=1).withColumn(
+        "timestamp", F.expr("timestamp + interval 20 days"))
+    land(ahead, f"{run_dir}/in", 0)
+    land(envelopes(spark, MESSAGES), f"{run_dir}/in", 1)
+    s = run_kpis(spark, run_dir, dimension)
+    total, *_ = daily(spark, s.out)["20170412"]
+    assert total == EXPECTED_DAILY["20170412"][0] + 1
+    audit = store.read_batches(spark, f"{s.out}/offsets").collect()
+    assert sum(r["until_offset"] - r["from_offset"] for r in audit) == len(MESSAGES) + 1
+
+
 def test_province_ranking_job(spark, run_dir, dimension):
     land_messages(spark, f"{run_dir}/in", [list(range(6)), list(range(6, 11))])
     s = settings(run_dir)

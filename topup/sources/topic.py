@@ -61,14 +61,18 @@ def records_from_positions(records: DataFrame, positions: DataFrame,
         "_start")
 
 
-def starting_offsets(positions: DataFrame, topic: str = DEFAULT_TOPIC) -> str:
-    """Broker ``startingOffsets`` JSON for saved positions of one topic.
+def starting_offsets(positions: DataFrame, partitions: list[int],
+                     topic: str = DEFAULT_TOPIC) -> str:
+    """Broker ``startingOffsets`` JSON that names each of the topic's ``partitions`` once.
 
-    The positions table is one row per partition, so it is read on the
-    driver. Partitions left out start at the earliest offset.
+    A partition without a saved position starts at the earliest offset (-2); positions of
+    partitions that the topic does not have are left out. The positions table has one row
+    for each partition, so it is read here.
     """
-    rows = positions.where(F.col("topic") == F.lit(topic)).select("partition", "offset").collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["offset"]) for r in rows}})
+    saved = {r["partition"]: r["offset"] for r in
+             positions.where(F.col("topic") == F.lit(topic))
+             .groupBy("partition").agg(F.max("offset").alias("offset")).collect()}
+    return json.dumps({topic: {str(p): saved.get(p, -2) for p in sorted(set(partitions))}})
 
 
 def envelope_from_broker(df: DataFrame) -> DataFrame:

@@ -12,9 +12,24 @@ from pyspark.sql import functions as F
 
 from topup.schemas import DEFAULT_TOPIC, ENVELOPE_SCHEMA, LINE_SCHEMA
 
-# Copies of a landed record share its broker timestamp; a copy is recognised
-# as long as it arrives within this much broker time of the newest record.
-COPY_HORIZON = "7 days"
+
+def land_records(records: DataFrame, path: str, files: int) -> None:
+    """Land records as ``files`` files in the order of their offsets, each record once.
+
+    Exact copies go before anything is written, also those of records that are landed under
+    ``path`` already, so that a stream of the files needs neither state nor a watermark to
+    tell them apart and a record of any age counts.
+    """
+    spark, key = records.sparkSession, ["topic", "partition", "offset"]
+    once = records.select(*ENVELOPE_SCHEMA.names).dropDuplicates(key)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        ends = records.agg(F.min("offset").alias("a"), F.max("offset").alias("b")).first()
+        landed = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).where(
+            F.col("offset").between(ends["a"], ends["b"])).select(*key)
+        once = once.join(landed, key, "left_anti").select(*ENVELOPE_SCHEMA.names)
+    (once.repartitionByRange(files, "offset").sortWithinPartitions("offset")
+     .write.mode("append").parquet(path))
 
 
 def landed_stream(spark: SparkSession, path: str, schema=ENVELOPE_SCHEMA,
@@ -29,20 +44,13 @@ def landed_stream(spark: SparkSession, path: str, schema=ENVELOPE_SCHEMA,
     return reader.parquet(path)
 
 
-def topic_records(stream: DataFrame, topic: str = DEFAULT_TOPIC,
-                  copy_horizon: str | None = COPY_HORIZON) -> DataFrame:
-    """Records of one topic, each (partition, offset) delivered once.
+def topic_records(stream: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Records of one topic, of any age.
 
-    With a ``copy_horizon``, copies are dropped by a streaming de-duplication
-    whose state only lives that long in broker time, so the state stays
-    bounded however long the job runs. Pass ``None`` for a broker
-    subscription, which never delivers a record twice.
+    The stream must deliver each (partition, offset) once, as a broker subscription does and
+    as files written by :func:`land_records` do.
     """
-    rows = stream.where(F.col("topic") == F.lit(topic))
-    if copy_horizon:
-        rows = (rows.withWatermark("timestamp", copy_horizon)
-                .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    return rows
+    return stream.where(F.col("topic") == F.lit(topic))
 
 
 def line_files_stream(spark: SparkSession, path: str,
