@@ -55,6 +55,26 @@ def test_benchmark_words_are_found(spark):
         (30, 13, True), (2, 0, False), (0, 0, False)]
 
 
+def test_contamination_equals_brute_force(spark):
+    draw = np.random.default_rng(2)
+    texts = [[str(w) for w in draw.integers(0, 3, n)] for n in (0, 1, 2, 6, 12, 13, 14, 40, 90)]
+    items = [texts[7][20:33], texts[8][5:25], texts[8][60:66], texts[7][:12], ["2", "1"], []]
+    found = contamination.find_contamination(
+        spark.createDataFrame([(i, " ".join(t), "") for i, t in enumerate(texts)], DOCS),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    rows = {r["doc_id"]: (r["n_hit"], r["items"]) for r in found.collect()}
+    for i, words in enumerate(texts):
+        hit, listed = set(), set()
+        for k, item in enumerate(items):
+            n = min(13, len(item))
+            runs = [item[a:a + n] for a in range(len(item) - n + 1)] if n else []
+            for a in range(len(words) - n + 1):
+                if words[a:a + n] in runs:
+                    hit.update(range(a, a + n))
+                    listed.add(str(k))
+        assert rows[i] == (len(hit), sorted(listed))
+
+
 def test_swapped_terms_lower_the_weight_of_a_group():
     # Feature 0 is an insult; feature 1, a group named mostly in toxic texts, swaps with 2.
     rows = [[0, 1]] * 40 + [[1]] * 5 + [[2]] * 40
