@@ -46,6 +46,14 @@ def test_close_sets_share_a_part():
             assert len(np.intersect1d(similar_sets.part_hashes(a), similar_sets.part_hashes(b)))
 
 
+def test_one_of_two_texts_with_two_changed_words_in_a_hundred_stays(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [{30: "x", 60: "y"}.get(i, w) for i, w in enumerate(words)]  # 86 of 106 runs of five
+    docs = spark.createDataFrame([(1, " ".join(words), ""), (2, " ".join(changed), ""),
+                                  (3, " ".join(words[:50]), "")], DOCS)
+    assert sorted(r["doc_id"] for r in similar_sets.keep_one_of_each(docs).collect()) == [1, 3]
+
+
 def test_benchmark_words_are_found(spark):
     words = [f"w{i}" for i in range(30)]
     items = spark.createDataFrame([(7, " ".join(words[:13])), (8, None)], "item_id long, text string")

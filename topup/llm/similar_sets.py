@@ -30,6 +30,10 @@ from topup.llm.staging import staged
 SHINGLE_WORDS = 4
 PERCENT = 85
 
+# From what similarity on, in runs of how many words, a corpus keeps only one document.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 PRINT = "doc_id long, version long, n_shingles long, set_id long, parts array<long>"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -223,12 +227,14 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that are similar to one with a smaller doc_id.
+    """The documents without those that are similar to one with a smaller doc_id: at least
+    80 per cent of their runs of five words are the same, directly or over other documents.
 
     Documents without words and those with a null doc_id stay; repeated rows of a document
     that stays become one.
     """
-    copies = similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
+    groups = similar_groups(docs, size=COPY_WORDS, percent=COPY_PERCENT)
+    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     words = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]") & F.col("doc_id").isNotNull()
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     return kept.where(words).dropDuplicates(["doc_id"]).unionByName(kept.where(~words))
