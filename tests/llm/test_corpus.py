@@ -29,10 +29,10 @@ def test_conversations_with_nulls_and_control_strings(spark):
 def test_later_copies_of_a_line_are_cut(spark):
     line = "one two three four five six seven eight nine"
     docs = spark.createDataFrame([(1, f"a\n{line}\nb", ""), (2, f"{line.upper()}\nc", ""), (3, None, ""),
-                                  (4, "short line\nshort line", "")], DOCS)
+                                  (4, "short line\n \nShort  line\n ", "")], DOCS)
     rows = {r["doc_id"]: r for r in repeated_lines.remove_repeated_lines(docs).collect()}
     assert {k: r["text"] for k, r in rows.items()} == {
-        1: f"a\n{line}\nb", 2: "c", 3: None, 4: "short line\nshort line"}
+        1: f"a\n{line}\nb", 2: "c", 3: None, 4: "short line\n \n "}
     assert [tuple(x) for x in rows[2]["removed"]] == [(0, len(line) + 1, 1)]
 
 

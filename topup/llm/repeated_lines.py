@@ -1,6 +1,6 @@
 """Removing lines that occur again in other documents or further down in the same one.
 
-Every line of enough words is normalised and hashed. Of all lines with one digest the
+Every line that has a word is normalised and hashed. Of all lines with one digest the
 earliest stays, by doc_id and place, and the others are cut out of their documents; the
 places that were cut are kept as offsets into the original text.
 """
@@ -10,14 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shorter lines recur by chance and say nothing about copying.
-LEAST_WORDS = 8
-
 UNIT = "doc_id long, version long, start int, end int, digest binary"
 
 
-def line_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Lines of ``least_words`` or more with their place (code points, the line break that
+def line_units(docs: DataFrame) -> DataFrame:
+    """Lines with a word and their place (code points, the line break that
     ends them included) and a 128-bit digest that ignores case and spacing."""
 
     def units(batches):
@@ -31,7 +28,7 @@ def line_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                 at = 0
                 for line in (text or "").split("\n"):
                     words = line.lower().split()
-                    if len(words) >= least_words:
+                    if words:
                         ids.append(doc_id)
                         versions.append(version)
                         starts.append(at)
@@ -47,7 +44,7 @@ def line_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return docs.select("doc_id", "version", "text").mapInArrow(units, UNIT)
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text without repeated lines, n_removed, and removed, the
     cut places of the original text with the document that keeps the line.
 
@@ -56,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     rows with one doc_id and different texts are ranked by a hash of the text.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("version", F.xxhash64("text"))
-    units = line_units(docs, least_words)
+    units = line_units(docs)
     place = F.struct("doc_id", "version", "start")
     kept = (units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .where("first != last").select("digest", "first"))
