@@ -36,6 +36,17 @@ def test_later_copies_of_a_line_are_cut(spark):
     assert [tuple(x) for x in rows[2]["removed"]] == [(0, len(line) + 1, 1)]
 
 
+def test_later_copies_of_a_passage_are_cut_out_of_longer_lines(spark):
+    sentences = [" ".join(f"w{10 * k + i}" for i in range(10)) + "." for k in range(6)]
+    passage = " ".join(sentences)
+    docs = spark.createDataFrame([(1, passage, ""), (2, f"Own start. {passage} Own end.\nb", ""),
+                                  (3, passage.replace("w25", "x"), "")], DOCS)
+    rows = {r["doc_id"]: r for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert {k: r["text"] for k, r in rows.items()} == {
+        1: passage, 2: "Own start. Own end.\nb", 3: sentences[2].replace("w25", "x") + " "}
+    assert [tuple(x) for x in rows[2]["removed"]] == [(11, 12 + len(passage), 1)]
+
+
 def test_close_sets_share_a_part():
     draw = np.random.default_rng(1)
     for size in (1, 5, 7, 12, 40, 300, 2000):
