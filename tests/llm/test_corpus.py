@@ -4,7 +4,7 @@ import hypothesis
 import hypothesis.strategies as st
 import numpy as np
 
-from topup.llm import chat, contamination, repeated_lines, similar_sets, toxicity
+from topup.llm import chat, contamination, packing, repeated_lines, similar_sets, toxicity
 
 DOCS = "doc_id long, text string, note string"
 
@@ -65,6 +65,16 @@ def test_one_of_two_texts_with_two_changed_words_in_a_hundred_stays(spark):
     assert sorted(r["doc_id"] for r in similar_sets.keep_one_of_each(docs).collect()) == [1, 3]
 
 
+def test_few_distinct_lengths_fill_whole_sequences():
+    for uses in (36, 3600):
+        counts = {1044: uses, 552: uses, 532: uses, 472: 2 * uses}
+        plan = packing.plan_sequences(counts)
+        placed = {x: sum(n * dict(fill).get(x, 0) for fill, n in plan.items()) for x in counts}
+        assert placed == counts
+        assert all(sum(x * n for x, n in fill) <= packing.SEQUENCE_TOKENS for fill in plan)
+        assert sum(plan.values()) == uses * 3 // 2
+
+
 def test_benchmark_words_are_found(spark):
     words = [f"w{i}" for i in range(30)]
     items = spark.createDataFrame([(7, " ".join(words[:13])), (8, None)], "item_id long, text string")

@@ -25,11 +25,9 @@ from topup.llm.tokens import WORD_TOKENIZER, encoder, slices
 SEQUENCE_TOKENS = 2048
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
-# Pricing rounds of one linear program, how fast prices react, and the number of pieces
-# from which on the rest is placed by best fit.
+# Pricing rounds of one linear program, and how fast prices react.
 ROUNDS = 60
 REACTION = 8.0
-PLACED_SINGLY = 20_000
 
 
 def knapsack(prices: np.ndarray, lengths: np.ndarray, capacity: int):
@@ -83,7 +81,7 @@ def solve_fillings(counts: dict[int, int], capacity: int) -> dict[tuple, float]:
     return {fill: x / scale for fill, x in uses.items()}
 
 
-def best_fit(counts: Counter, capacity: int) -> Counter:
+def best_fit(counts: dict[int, int], capacity: int) -> Counter:
     """Fill sequences one by one, always with the longest piece that still fits."""
     left, plan = Counter({x: n for x, n in counts.items() if n > 0}), Counter()
     lengths = sorted(left)
@@ -113,7 +111,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> C
     left, plan = Counter({x: n for x, n in counts.items() if n > 0}), Counter()
     if left.get(capacity):
         plan[((capacity, 1),)] = left.pop(capacity)
-    while sum(left.values()) > PLACED_SINGLY:
+    while left:
         before = sum(left.values())
         uses = solve_fillings(left, capacity)
         for fill, x in sorted(uses.items(), key=lambda u: -u[1]):
@@ -124,7 +122,8 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> C
         left = +left
         if sum(left.values()) > 0.9 * before:
             break
-    return plan + best_fit(left, capacity)
+    # With few pieces of each length, rounding can lose more than the program gains.
+    return min(plan + best_fit(left, capacity), best_fit(counts, capacity), key=lambda p: sum(p.values()))
 
 
 def places(plan: Counter) -> dict[str, np.ndarray]:
