@@ -56,7 +56,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that an earlier one has, and what was cut where."""
+    """All documents without the lines and passages that an earlier one has, and what was cut where."""
     return repeated_lines.remove_repeated_lines(table(spark, folder, "documents"))
 
 
