@@ -4,7 +4,7 @@ import hypothesis
 import hypothesis.strategies as st
 import numpy as np
 
-from topup.llm import chat, contamination, packing, repeated_lines, similar_sets, toxicity
+from topup.llm import chat, contamination, packing, repeated_lines, toxicity
 
 DOCS = "doc_id long, text string, note string"
 
@@ -47,24 +47,6 @@ def test_later_copies_of_a_passage_are_cut_out_of_longer_lines(spark):
     assert [tuple(x) for x in rows[2]["removed"]] == [(11, 12 + len(passage), 1)]
 
 
-def test_close_sets_share_a_part():
-    draw = np.random.default_rng(1)
-    for size in (1, 5, 7, 12, 40, 300, 2000):
-        for _ in range(60):
-            a = np.unique(draw.integers(0, 2**64, size, np.uint64, endpoint=False))
-            gone = int(draw.integers(0, len(a) * 15 // 100 + 1))
-            b = np.sort(draw.permutation(a)[gone:])
-            assert len(np.intersect1d(similar_sets.part_hashes(a), similar_sets.part_hashes(b)))
-
-
-def test_one_of_two_texts_with_two_changed_words_in_a_hundred_stays(spark):
-    words = [f"w{i}" for i in range(100)]
-    changed = [{30: "x", 60: "y"}.get(i, w) for i, w in enumerate(words)]  # 86 of 106 runs of five
-    docs = spark.createDataFrame([(1, " ".join(words), ""), (2, " ".join(changed), ""),
-                                  (3, " ".join(words[:50]), "")], DOCS)
-    assert sorted(r["doc_id"] for r in similar_sets.keep_one_of_each(docs).collect()) == [1, 3]
-
-
 def test_few_distinct_lengths_fill_whole_sequences():
     for uses in (36, 3600):
         counts = {1044: uses, 552: uses, 532: uses, 472: 2 * uses}

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topup.llm import (contamination, packing, quality, repeated_lines, secret_scan, similar_sets,
-                       token_store, toxicity)
+from topup.llm import (contamination, near_copies, packing, quality, repeated_lines, secret_scan,
+                       similar_sets, token_store, toxicity)
 from topup.llm.staging import staged
 from topup.llm.tokens import WORD_TOKENIZER
 from topup.plans.tables import table
@@ -65,6 +65,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return similar_sets.similar_groups(table(spark, folder, "documents"))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies among all documents, and which document of each is kept."""
+    return near_copies.near_copies(table(spark, folder, "documents"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the ids is never learned from."""
     docs = table(spark, folder, "documents")

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topup.llm.similar_sets import MIX, mixed
+from topup.llm.shingles import MIX, mixed
 from topup.llm.staging import staged
 
 # Fewer repeated words in a row inside a line recur by chance and say nothing about copying.

@@ -1,17 +1,14 @@
 """Groups of documents whose sets of word n-grams have a high Jaccard similarity.
 
-One minus the similarity is a metric, so distances to a pivot say which sets may be close to
-each other: with a threshold e, two sets whose distances to one pivot differ by more than e
-are no match. Distances between unrelated texts are all close to one, where no pivot tells
-them apart, so pivots are taken where texts are close:
+One minus the similarity is a metric, so distances to a few pivots tell which sets may be
+close to each other. Distances between unrelated texts are all close to one, where no pivot
+tells them apart; the join therefore works in regions of related texts:
 
 1. A set is cut into parts by ranges of its hashes, so many that two sets within the
-   threshold agree on at least one part (sets of about one size are cut alike). The smallest
-   set of all that agree on a part is the pivot of the others; its region is all of them.
-2. Each set is compared with the pivots of its regions. Matches join groups.
-3. A region with one group is done. In the others more members become pivots, four times as
-   many each round, and are compared with the members of other groups inside the window that
-   the triangle inequality leaves, until every pair is matched, excluded or in one group.
+   threshold must agree on several. Sets that agree on enough of them form a region.
+2. In a region, pivots create Voronoi cells. Triangle-inequality windows copy the sets near
+   a border into the cells behind it, and each cell is joined in the same way again, until
+   it is small or all its sets are equally far from each other; these are compared directly.
 
 No link between groups is lost, whatever the size of a region.
 """
@@ -21,11 +18,13 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topup.llm.components import connected_components
-from topup.llm.staging import staged
+from topup.llm.cells import PIVOTS, within_reach
+from topup.llm.close_sets import CloseSets
+from topup.llm.groups import grouped_documents, one_of_each_group
+from topup.llm.shingles import MIX, mixed
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -34,117 +33,60 @@ PERCENT = 85
 COPY_WORDS = 5
 COPY_PERCENT = 80
 
-PRINT = "doc_id long, version long, n_shingles long, set_id long, parts array<long>"
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def shingle_hashes(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all runs of ``size`` words, A-Z in lower case.
-
-    A text with fewer words is one run; one without words has none.
-    """
-    import xxhash
-
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    size = min(size, len(words))
-    total = np.full(len(words) - size + 1, size, np.uint64)
-    for k in range(size):
-        total = mixed(total * MIX + hashes[k:len(words) - size + 1 + k])
-    return np.unique(total)
+# Regions of up to so many sets are compared directly.
+DIRECT_SETS = 512
 
 
 @lru_cache(maxsize=1 << 16)
 def cuts_of(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
     """(class, number of parts, parts that must agree) for a set of ``size``: its own size
-    class and the next one, in which it meets larger sets."""
+    class and, if a set of the next class can be close, that one."""
     number, low = 0, 1
-    while (high := low * 100 // percent) < size:
+    while (high := low * 100 // percent * 100 // percent) < size:
         number, low = number + 1, high + 1
     found = []
-    for number in (number, number + 1):
+    while len(found) < 2 and 100 * size >= percent * low:
         differing = 2 * high * (100 - percent) // (100 + percent)
-        parts = 1 if not differing else differing + 3 + (differing + 1) // 20
-        found.append((number, parts, parts - differing))
+        parts = 1 if not differing else differing + max(3 + differing // 5, 12 - differing)
+        found.append((number + len(found), parts, parts - differing))
         low = high + 1
-        high = low * 100 // percent
+        high = low * 100 // percent * 100 // percent
     return tuple(found)
 
 
-def part_hashes(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Hashes of the parts of a set, of which close sets share one.
-
-    Empty parts count only where they may be all that two sets agree on.
-    """
+def part_marks(hashes: np.ndarray, percent: int = PERCENT) -> list[tuple[int, np.ndarray]]:
+    """Per size class, how many marks close sets share at least, and the marks: hashes of the
+    parts that are not empty. Sets that may agree on empty parts alone have one more."""
     found = []
     for number, parts, agree in cuts_of(len(hashes), percent):
         part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         seed = mixed(np.array([number + 1], np.uint64) * MIX)
-        found.append(mixed(np.add.reduceat(mixed(hashes), first) + mixed(part[first] + seed)))
-        if parts - len(first) >= agree:
-            found.append(mixed(seed + np.uint64(1) + np.array([1 << 40], np.uint64)))
-    return np.concatenate(found).view(np.int64)
-
-
-def set_prints(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Per document the size and digest of its set, and the hashes of the set's parts, which
-    are left out where a task has met the set before."""
-
-    def prints(batches):
-        import pyarrow as pa
-
-        met = set()
-        for batch in batches:
-            sizes, ids, parts = [], [], []
-            for text in batch["text"].to_pylist():
-                hashes = shingle_hashes(text, size)
-                set_id = int(mixed(np.array([mixed(hashes).sum(dtype=np.uint64)]) + MIX).view(np.int64)[0])
-                new = len(hashes) and set_id not in met
-                met.add(set_id)
-                sizes.append(len(hashes))
-                ids.append(set_id if len(hashes) else None)
-                parts.append(part_hashes(hashes, percent) if new else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["version"], pa.array(sizes, pa.int64()),
-                 pa.array(ids, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
-                names=["doc_id", "version", "n_shingles", "set_id", "parts"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"),
-                       "text").mapInArrow(prints, PRINT)
-
-
-def compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Add ``common``, the number of shingles that both sets of a pair (pivot, member) have."""
-    member = texts.select(F.col("set_id").alias("member"), F.col("text").alias("member_text"))
-    pivot = texts.select(F.col("set_id").alias("pivot"), F.col("text").alias("pivot_text"))
-    schema = "region long, pivot long, member long, common long"
-
-    def counted(batches):
-        import pyarrow as pa
-
-        last, held = None, None
-        for batch in batches:
-            common = []
-            for key, a, b in zip(batch["pivot"].to_pylist(), batch["pivot_text"], batch["member_text"]):
-                if key != last:
-                    last, held = key, shingle_hashes(a.as_py(), size)
-                common.append(len(np.intersect1d(held, shingle_hashes(b.as_py(), size), assume_unique=True)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["region"], batch["pivot"], batch["member"], pa.array(common, pa.int64())],
-                names=["region", "pivot", "member", "common"])
-
-    return (pairs.select("region", "pivot", "member").join(member, "member").join(pivot, "pivot")
-            .select("region", "pivot", "member", "pivot_text", "member_text").mapInArrow(counted, schema))
+        marks = mixed(np.add.reduceat(mixed(hashes), first) + mixed(part[first] + seed))
+        need = agree - (parts - len(first))
+        if need <= 0:
+            marks = np.append(marks, mixed(seed + np.uint64(1)))
+        found.append((need, marks.view(np.int64)))
+    return found
+
+
+def join_region(sets: CloseSets, members: np.ndarray) -> None:
+    """Join the sets of a region recursively, by Voronoi cells with windows."""
+    if len(members) <= DIRECT_SETS:
+        return sets.compare(members)
+    order = np.argsort(mixed(sets.ids[members].view(np.uint64)), kind="stable")
+    distances = []
+    for pivot in members[order[:PIVOTS]]:
+        shared = sets.shared(pivot, members)
+        distances.append(1 - shared / (sets.sizes[pivot] + sets.sizes[members] - shared))
+        for other in members[sets.linked(shared, pivot, members)]:
+            sets.join(pivot, other)
+    cells = within_reach(np.array(distances).T, sets.percent).T
+    if cells.sum(axis=1).max() > 0.7 * len(members):
+        return sets.compare(members)
+    for cell in cells:
+        if cell.any():
+            join_region(sets, members[cell])
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -155,86 +97,16 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     linked with nothing. Repeated rows come out alike. A null doc_id is never the smallest
     unless its group has no other.
     """
-    prints = staged(set_prints(docs, size, percent), "set-prints")
-    sets = prints.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "version")).alias("holder"),
-        F.max("n_shingles").alias("n"))
-    in_part = Window.partitionBy("part").orderBy("set_id")
-    regions = (prints.where("parts is not null").select("set_id", F.explode("parts").alias("part"))
-               .withColumn("region", F.first("set_id").over(
-                   in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .where("set_id != region").select("region", F.col("set_id").alias("member")).distinct())
-    regions = staged(regions, "regions")
-    known = regions.select("member").union(regions.select("region")).distinct().withColumnRenamed("member", "set_id")
-    sized = staged(sets.join(known, "set_id"), "close-sets")
-    # One text for each set that has company; equal sets have equal shingles.
-    holder = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
-    texts = staged(docs.select(holder.alias("held"), "text").join(
-        sized.select("holder", "set_id"), F.col("held").eqNullSafe(F.col("holder")))
-        .groupBy("set_id").agg(F.first("text").alias("text")), "close-texts")
-
-    n = sized.select(F.col("set_id").alias("member"), F.col("n").alias("member_n"))
-    m = sized.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"))
-    near = F.expr(f"100 * common >= {percent} * (member_n + pivot_n - common)")
-    first = staged(compared(regions.withColumn("pivot", F.col("region")), texts, size)
-                   .join(n, "member").join(m, "pivot")
-                   .select("region", "pivot", "member", "member_n", near.alias("near"),
-                           F.expr("1 - common / (member_n + pivot_n - common)").alias("distance")), "distances")
-    groups = staged(connected_components(first.where("near").select(
-        F.col("pivot").alias("a"), F.col("member").alias("b"))), "groups")
-    # Members other than the pivot in a fixed order, which says in which round each is a pivot.
-    order = Window.partitionBy("region").orderBy(F.xxhash64("member"), "member")
-    ranked = staged(first.select("region", "member", "member_n", "distance",
-                                 F.row_number().over(order).alias("rank")), "members")
-    low, high = 1, 4
-    while True:
-        label = groups.select(F.col("node").alias("member"), "component")
-        members = (ranked.join(label, "member", "left")
-                   .withColumn("component", F.coalesce("component", "member")))
-        open_regions = (members.groupBy("region").agg(
-            F.min("component").alias("one"), F.max("component").alias("other"), F.max("rank").alias("last"))
-            .where(f"one != other and last > {low}").select("region"))
-        members = staged(members.join(open_regions, "region", "left_semi"), "open-members")
-        if members.isEmpty():
-            break
-        pivots = members.where(f"rank between {low} and {high - 1}").select(
-            "region", F.col("member").alias("pivot"), F.col("member_n").alias("pivot_n"),
-            F.col("distance").alias("pivot_distance"), F.col("rank").alias("pivot_rank"),
-            F.col("component").alias("pivot_component"))
-        gap = (100 - percent) / 100 + 1e-9
-        pairs = (members.join(pivots, "region")
-                 .where("rank > pivot_rank and component != pivot_component")
-                 .where(f"100 * least(member_n, pivot_n) >= {percent} * greatest(member_n, pivot_n)")
-                 .where(f"abs(distance - pivot_distance) <= {gap}")
-                 .groupBy("pivot", "member").agg(F.min("region").alias("region"),
-                                                 F.max("member_n").alias("member_n"),
-                                                 F.max("pivot_n").alias("pivot_n")))
-        links = (compared(pairs, texts, size).join(n, "member").join(m, "pivot").where(near)
-                 .select(F.col("pivot").alias("a"), F.col("member").alias("b")))
-        stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        links = staged(links, "links")
-        if not links.isEmpty():
-            groups = staged(connected_components(stars.union(links)), "groups")
-        low, high = high, high * 4
-
-    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set_id", "component_id")
-    return prints.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id"))
-        .otherwise(F.col("component_id")).alias("component_id"))
+    return grouped_documents(docs, size, percent, lambda hashes: part_marks(hashes, percent),
+                             join_region).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those that are similar to one with a smaller doc_id: at least
     80 per cent of their runs of five words are the same, directly or over other documents.
 
-    Documents without words and those with a null doc_id stay; repeated rows of a document
-    that stays become one.
+    Documents without words stay. Of repeated rows of a document one stays; different texts
+    with one doc_id are different documents.
     """
-    groups = similar_groups(docs, size=COPY_WORDS, percent=COPY_PERCENT)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    words = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]") & F.col("doc_id").isNotNull()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    return kept.where(words).dropDuplicates(["doc_id"]).unionByName(kept.where(~words))
+    return one_of_each_group(docs, grouped_documents(
+        docs, COPY_WORDS, COPY_PERCENT, lambda hashes: part_marks(hashes, COPY_PERCENT), join_region))
