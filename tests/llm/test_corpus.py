@@ -1,8 +1,11 @@
 """Corpus operators against brute force and exact round trips on small made-up rows."""
 
+from collections import Counter
+
 import hypothesis
 import hypothesis.strategies as st
 import numpy as np
+import pytest
 
 from topup.llm import chat, contamination, packing, repeated_lines, toxicity
 
@@ -27,12 +30,15 @@ def test_conversations_with_nulls_and_control_strings(spark):
 
 
 def test_later_copies_of_a_line_are_cut(spark):
-    line = "one two three four five six seven eight nine"
-    docs = spark.createDataFrame([(1, f"a\n{line}\nb", ""), (2, f"{line.upper()}\nc", ""), (3, None, ""),
-                                  (4, "short line\n \nShort  line\n ", "")], DOCS)
+    line = " ".join(f"word{k}" for k in range(20))
+    paragraph = "if a:\n\n" + "\n".join(f"  call(a, {k}, b)  # number {k}" for k in range(4))
+    code = "def f():\n  return 1\n}\n"
+    docs = spark.createDataFrame(
+        [(1, f"a\n{line}\nb", ""), (2, f"{line.upper()}\nc", ""), (3, None, ""),
+         (4, f"{code}{paragraph}", ""), (5, f"{code}own words here\n{paragraph}\n}}", "")], DOCS)
     rows = {r["doc_id"]: r for r in repeated_lines.remove_repeated_lines(docs).collect()}
     assert {k: r["text"] for k, r in rows.items()} == {
-        1: f"a\n{line}\nb", 2: "c", 3: None, 4: "short line\n \n "}
+        1: f"a\n{line}\nb", 2: "c", 3: None, 4: f"{code}{paragraph}", 5: f"{code}own words here\n\n}}"}
     assert [tuple(x) for x in rows[2]["removed"]] == [(0, len(line) + 1, 1)]
 
 
@@ -47,16 +53,43 @@ def test_later_copies_of_a_passage_are_cut_out_of_longer_lines(spark):
     assert [tuple(x) for x in rows[2]["removed"]] == [(11, 12 + len(passage), 1)]
 
 
+def placed_by(plan):
+    placed = Counter()
+    for fill, uses in plan.items():
+        assert sum(length * many for length, many in fill) <= packing.SEQUENCE_TOKENS
+        placed.update({length: many * uses for length, many in fill})
+    return placed
+
+
 def test_few_distinct_lengths_fill_whole_sequences():
     for uses in (36, 3600):
         counts = {1044: uses, 552: uses, 532: uses, 472: 2 * uses}
         plan = packing.plan_sequences(counts)
-        placed = {x: sum(n * dict(fill).get(x, 0) for fill, n in plan.items()) for x in counts}
-        assert placed == counts
-        assert all(sum(x * n for x, n in fill) <= packing.SEQUENCE_TOKENS for fill in plan)
+        assert placed_by(plan) == counts
         assert sum(plan.values()) == uses * 3 // 2
 
 
+@pytest.mark.parametrize("copies", [1, 250])
+def test_the_program_places_most_pieces_of_widely_spread_lengths(copies):
+    draw = np.random.default_rng(4)
+    lengths = np.minimum(draw.lognormal(6, 1, 9000).astype(int) + 1, packing.SEQUENCE_TOKENS)
+    counts = {int(x): int(n) * copies for x, n in zip(*np.unique(lengths, return_counts=True))}
+    plan = packing.plan_sequences(counts)
+    assert placed_by(plan) == counts
+    assert sum(plan.values()) <= 1.002 * sum(x * n for x, n in counts.items()) / packing.SEQUENCE_TOKENS + 1
+    left = np.zeros(packing.SEQUENCE_TOKENS + 1, np.int64)
+    left[list(counts)] = list(counts.values())
+    left[-1] = 0
+    whole = left.sum()
+    packing.plan_by_program(left)
+    assert left.sum() < 0.2 * whole
+
+
+def test_odd_histograms_are_placed_whole():
+    for counts in ({}, {5: 1}, {2048: 3}, {1: 5000}, {2047: 3, 1: 2, 1025: 7}):
+        assert placed_by(packing.plan_sequences(counts)) == counts
+
+
 def test_benchmark_words_are_found(spark):
     words = [f"w{i}" for i in range(30)]
     items = spark.createDataFrame([(7, " ".join(words[:13])), (8, None)], "item_id long, text string")

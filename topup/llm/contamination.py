@@ -69,9 +69,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
     sorted strings) and contaminated (at least a twentieth of the words are hit).
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
-    ignored. A null or empty text has no words and is clean. Rows that repeat a doc_id
-    count as one document. An empty benchmark leaves every document clean.
+    ignored. A null or empty text has no words and is clean. Rows that repeat a doc_id and its
+    text count as one document, different texts with one doc_id as several. An empty benchmark
+    leaves every document clean.
     """
+    found = contaminated_texts(docs, benchmark, window)
+    return found.select("doc.doc_id", *found.columns[1:])
+
+
+def contaminated_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The findings per ``doc``, a doc_id and a digest of its text."""
     windows = benchmark_windows(benchmark, window)
     sizes = {r["size"]: r["count"] for r in
              windows.groupBy(F.size("run").alias("size")).count().collect()}
@@ -81,42 +88,42 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
         "i -> xxhash64(slice(run, i + 1, int((size(run) + 1) div 2)), size(run)))")).alias("hash")).distinct()
     blocks = ", ".join(block_hashes("words", s) for s in sorted(sizes)) or \
         "cast(array() as array<struct<size:int,at:int,hash:bigint>>)"
-    split = docs.select("doc_id", F.xxhash64("text").alias("version"),
+    split = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"),
                         normal_words(F.col("text")).alias("words"))
-    possible = (split.select("doc_id", "version", F.explode(F.expr(f"concat({blocks})")).alias("block"))
-                .select("doc_id", "version", "block.size", "block.at", "block.hash")
+    possible = (split.select("doc", F.explode(F.expr(f"concat({blocks})")).alias("block"))
+                .select("doc", "block.size", "block.at", "block.hash")
                 .join(F.broadcast(keys) if small else keys, "hash", "left_semi")
-                .groupBy("doc_id", "version").agg(F.collect_set(F.struct("size", "at")).alias("blocks"))
-                .select(F.struct("doc_id", "version").alias("held"), "blocks"))
+                .groupBy("doc").agg(F.collect_set(F.struct("size", "at")).alias("blocks")))
     # Only documents with possible hits are read again, to compare every window that holds
     # such a block word for word.
-    runs = (split.join(possible, F.struct("doc_id", "version").eqNullSafe(F.col("held")))
-            .select("doc_id", "words", F.explode(F.expr("""array_distinct(flatten(transform(blocks,
+    runs = (split.join(possible, "doc")
+            .select("doc", "words", F.explode(F.expr("""array_distinct(flatten(transform(blocks,
                 b -> transform(sequence(greatest(b.at + int((b.size + 1) div 2) - b.size, 0),
                                         least(b.at, size(words) - b.size)),
                                f -> struct(f as first, b.size as size)))))""")).alias("w"))
-            .select("doc_id", "w.first", F.expr("slice(words, w.first + 1, w.size)").alias("run")))
+            .select("doc", "w.first", F.expr("slice(words, w.first + 1, w.size)").alias("run")))
     listed = windows.select("run", "items")
     hits = (runs.join(F.broadcast(listed) if small else listed, "run")
-            .groupBy("doc_id").agg(
+            .groupBy("doc").agg(
                 F.sort_array(F.collect_set(F.expr("struct(first, first + size(run) as end)"))).alias("spans"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-            .withColumnRenamed("doc_id", "hit_id"))
-    counted = split.select("doc_id", F.size("words").cast("long").alias("n_words")).groupBy("doc_id").agg(
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
+    counted = split.select("doc", F.size("words").cast("long").alias("n_words")).groupBy("doc").agg(
         F.max("n_words").alias("n_words"))
-    found = counted.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
-        "doc_id", "n_words",
+    found = counted.join(hits, "doc", "left").select(
+        "doc", "n_words",
         F.coalesce("spans", F.expr("cast(array() as array<struct<first:int,end:int>>)")).alias("spans"),
         F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items"))
     covered = """aggregate(spans, struct(0L as n, 0L as upto), (a, s) -> struct(
         a.n + greatest(s.end - greatest(s.first, a.upto), 0L) as n,
         greatest(a.upto, s.end) as upto), a -> a.n)"""
-    return (found.select("doc_id", "n_words", F.expr(covered).alias("n_hit"),
+    return (found.select("doc", "n_words", F.expr(covered).alias("n_hit"),
                          F.size("items").cast("long").alias("n_items"), "items")
             .withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that repeat the benchmark; clean ones stay as they are."""
-    dirty = find_contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["doc_id"]), "left_anti")
+    """The documents without those that repeat the benchmark; clean ones stay as they are,
+    also where another text with their doc_id goes."""
+    dirty = contaminated_texts(docs, benchmark).where("contaminated").select("doc")
+    return docs.join(dirty, F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version"))
+                     .eqNullSafe(dirty["doc"]), "left_anti")

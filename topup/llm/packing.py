@@ -1,13 +1,14 @@
 """Packing documents into training sequences of a fixed number of tokens.
 
 Documents longer than a sequence are cut; every piece then has one of at most
-``capacity`` lengths, so the whole problem is the histogram of lengths. Its configuration
-linear program (how often to use each way of filling a sequence) is solved by
-multiplicative weights: lengths that lag behind in coverage get dearer, and a knapsack
-dynamic program finds the most valuable fillings at those prices. The solution is rounded
-down to whole sequences; what remains is solved again, and the last pieces are placed by
-best fit. The histogram and the plan are bounded by the capacity, not by the input; Spark
-numbers the pieces of each length and looks up their places.
+``capacity`` lengths, so the whole problem is the histogram of lengths. Near-equal lengths
+form groups, so that one way of filling a sequence with them serves many pieces. How often to
+use each filling is the configuration linear program, solved by multiplicative weights:
+groups that lag behind in coverage get dearer, and a knapsack dynamic program finds the most
+valuable fillings at those prices. The uses are rounded to whole numbers of the same sum, and each
+use takes pieces of its groups that leave the least space; what rounding leaves over is
+placed by best fit. The histogram and the plan are bounded by the capacity, not by the input;
+Spark numbers the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
@@ -25,10 +26,17 @@ from topup.llm.tokens import WORD_TOKENIZER, encoder, slices
 SEQUENCE_TOKENS = 2048
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
-# Pricing rounds of one linear program, and how fast prices react.
-ROUNDS = 60
+# The most groups of near-equal lengths.
+GROUPS = 128
+
+# Pricing rounds of the linear program, and how fast prices react.
+ROUNDS = 120
 REACTION = 8.0
 
+# The solution may use a good filling by so much too seldom and a poor one instead; the most
+# used ones come first and go on until their pieces end.
+TOLERANCE = 0.02
+
 
 def knapsack(prices: np.ndarray, lengths: np.ndarray, capacity: int):
     """Best value of every free space, and the length to take first in it (0: none)."""
@@ -57,7 +65,10 @@ def filling(first: int, take: np.ndarray, capacity: int) -> Counter:
 
 
 def solve_fillings(counts: dict[int, int], capacity: int) -> dict[tuple, float]:
-    """Fractional solution of the configuration linear program: filling -> number of uses."""
+    """Fractional solution of the configuration linear program: filling -> number of uses.
+
+    A filling is a tuple of (length, pieces of it), longest first.
+    """
     lengths = np.array(sorted(counts))
     wanted = np.array([counts[x] for x in lengths], float)
     place = {int(x): i for i, x in enumerate(lengths)}
@@ -66,18 +77,18 @@ def solve_fillings(counts: dict[int, int], capacity: int) -> dict[tuple, float]:
         lag = covered / wanted
         prices = lengths * np.exp(-REACTION * (lag - lag.min()))
         best, take = knapsack(prices, lengths, capacity)
-        served = np.zeros(len(lengths), bool)
+        needed = wanted / ROUNDS
         for i in np.argsort(-(prices + best[capacity - lengths]) / (1 + lag)):
-            if served[i]:
+            if needed[i] <= 0:
                 continue
             fill = filling(int(lengths[i]), take, capacity)
             rows = [place[x] for x in fill]
-            many = np.array(list(fill.values()), float)
-            step = (wanted[rows] / many).min() / ROUNDS
-            covered[rows] += step * many
-            served[rows] = True
+            step = needed[i] / fill[int(lengths[i])]
+            served = step * np.array(list(fill.values()))
+            covered[rows] += served
+            needed[rows] -= served
             uses[tuple(sorted(fill.items(), reverse=True))] += step
-    scale = max((covered / wanted).max(), 1e-12)
+    scale = (covered * lengths).sum() / (wanted * lengths).sum()
     return {fill: x / scale for fill, x in uses.items()}
 
 
@@ -103,27 +114,69 @@ def best_fit(counts: dict[int, int], capacity: int) -> Counter:
     return plan
 
 
+def of_group(group: int, grain: int) -> slice:
+    """The lengths of a group."""
+    return slice(group * grain - grain // 2, group * grain + (grain + 1) // 2)
+
+
+def matching_pieces(fill: tuple, grain: int, left: np.ndarray) -> Counter:
+    """Take pieces for one use of a filling of groups out of ``left``, the number of pieces of
+    each length: the longest of each group, the last two so that they leave the least space."""
+    groups, space, found = [g for g, many in fill for _ in range(many)], len(left) - 1, Counter()
+
+    def use(length):
+        found[length] += 1
+        left[length] -= 1
+        return space - length
+
+    for k, group in enumerate(groups[:-1]):
+        part = of_group(group, grain)
+        lengths = part.start + np.flatnonzero(left[part])[::-1]
+        lengths = lengths[lengths <= space]
+        if len(lengths) and k < len(groups) - 2:
+            space = use(int(lengths[0]))
+        elif len(lengths):
+            longest = np.maximum.accumulate(np.where(left > 0, np.arange(len(left)), 0))
+            space = use(int(lengths[(space - lengths - longest[space - lengths]).argmin()]))
+    while len(fitting := np.flatnonzero(left[:space + 1])):
+        space = use(int(fitting[-1]))
+    return found
+
+
+def plan_by_program(left: np.ndarray) -> Counter:
+    """Sequences filled by the linear program's solution; their pieces are taken out of ``left``."""
+    lengths, plan = np.flatnonzero(left).tolist(), Counter()
+    grain = 1 if len(lengths) <= GROUPS else -(-len(left) // GROUPS)
+    groups = Counter()
+    for length in lengths:
+        groups[max(1, (length + grain // 2) // grain)] += int(left[length])
+    total, taken = 0.5, 0
+    uses = solve_fillings(groups, (len(left) - 1) // grain) if lengths else {}
+    for fill, x in sorted(uses.items(), key=lambda u: (-u[1], u[0])):
+        total += x * (1 + TOLERANCE)
+        whole, taken = int(total) - taken, int(total)
+        while whole > 0 and all(left[of_group(group, grain)].any() for group, _ in fill):
+            found = matching_pieces(fill, grain, left)
+            again = min(whole - 1, *(int(left[length]) // n for length, n in found.items()))
+            for length, n in found.items():
+                left[length] -= again * n
+            plan[tuple(sorted(found.items(), reverse=True))] += 1 + again
+            whole -= 1 + again
+    return plan
+
+
 def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> Counter:
     """Whole numbers of uses of each filling that place every piece exactly once.
 
     A filling is a tuple of (length, pieces of it), longest first.
     """
-    left, plan = Counter({x: n for x, n in counts.items() if n > 0}), Counter()
-    if left.get(capacity):
-        plan[((capacity, 1),)] = left.pop(capacity)
-    while left:
-        before = sum(left.values())
-        uses = solve_fillings(left, capacity)
-        for fill, x in sorted(uses.items(), key=lambda u: -u[1]):
-            whole = min(int(x), *(left[length] // n for length, n in fill))
-            if whole > 0:
-                plan[fill] += whole
-                left.subtract({length: whole * n for length, n in fill})
-        left = +left
-        if sum(left.values()) > 0.9 * before:
-            break
-    # With few pieces of each length, rounding can lose more than the program gains.
-    return min(plan + best_fit(left, capacity), best_fit(counts, capacity), key=lambda p: sum(p.values()))
+    left = np.zeros(capacity + 1, np.int64)
+    for length, many in counts.items():
+        left[length] = many
+    whole = Counter({((capacity, 1),): int(left[capacity])} if left[capacity] else {})
+    left[capacity] = 0
+    plan = whole + plan_by_program(left)
+    return plan + best_fit({int(x): int(left[x]) for x in np.flatnonzero(left)}, capacity)
 
 
 def places(plan: Counter) -> dict[str, np.ndarray]:

@@ -45,8 +45,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     n_lines (lines with a word), n_dup_lines (equal to an earlier line) and n_repeat_words
     (words in runs of three that occur twice or more). A null text has no words.
 
-    Runs of three words are sorted by a 40-bit hash with their place in the low 24 bits, so
-    that equal runs stand side by side; neighbours are then compared word for word.
+    Runs of three words are sorted by a hash and their place, so that equal runs stand side by
+    side; neighbours are then compared word for word.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(
@@ -55,29 +55,27 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.regexp_count(text, F.lit("[!?]")).cast("long").alias("n_marks"))
-    place = "cast(x & 16777215 as int)"
     keyed = split.selectExpr(
         "doc_id", "words", "n_symbols", "n_capitals", "n_marks",
         "cast(size(words) as long) as n_words",
         "cast(length(array_join(words, '')) as long) as word_chars",
         "cast(size(lines) as long) as n_lines",
         "cast(size(lines) - size(array_distinct(lines)) as long) as n_dup_lines",
-        """if(size(words) < 3, cast(array() as array<bigint>), sort_array(slice(transform(
+        """if(size(words) < 3, cast(array() as array<struct<hash:bigint,at:int>>), sort_array(slice(transform(
              arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words))),
-             (run, i) -> shiftleft(xxhash64(run), 24) | i), 1, size(words) - 2))) as runs""")
+             (run, i) -> struct(xxhash64(run) as hash, i as at)), 1, size(words) - 2))) as runs""")
     kept = [c for c in keyed.columns if c not in ("words", "runs")]
     # Each run with those before and after it in the order of hashes.
     near = keyed.selectExpr("words", *kept, """filter(transform(arrays_zip(
-        runs, concat(array(cast(null as bigint)), runs), slice(runs, 2, size(runs) + 1)),
+        runs, concat(array(null), runs), slice(runs, 2, size(runs) + 1)),
         z -> named_struct('x', z.runs, 'a', z.`1`, 'b', z.`2`)), z -> z.x is not null and (
-        shiftright(z.x, 24) <=> shiftright(z.a, 24) or shiftright(z.x, 24) <=> shiftright(z.b, 24))) as runs""")
+        z.x.hash <=> z.a.hash or z.x.hash <=> z.b.hash)) as runs""")
 
     def same(other: str) -> str:
-        here, there = place.replace("x", "z.x"), place.replace("x", other)
-        return " and ".join(f"get(words, {here} + {k}) = get(words, {there} + {k})" for k in range(3))
+        return " and ".join(f"get(words, z.x.at + {k}) = get(words, {other}.at + {k})" for k in range(3))
 
     equal = near.selectExpr(*kept, f"""sort_array(transform(filter(runs, z ->
-        ({same('z.a')}) or ({same('z.b')})), z -> {place.replace('x', 'z.x')})) as places""")
+        ({same('z.a')}) or ({same('z.b')})), z -> z.x.at)) as places""")
     # A generator keeps later filters from being pushed below, where each use of a column
     # would compute all the steps above again.
     return equal.selectExpr(f"""inline(array(struct({', '.join(kept)}, cast(aggregate(
@@ -201,13 +199,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``docs`` needs doc_id and text, ``labels`` doc_id and quality (0 is bad); other columns
     are ignored. Repeated rows are judged each; without labels only the base rules count.
     """
-    rules = learn_rules(*labelled_cases(docs, labels))
+    return judged(docs, learn_rules(*labelled_cases(docs, labels)))
+
+
+def judged(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     return (text_statistics(docs).withColumn("base_failed", base_failed())
             .withColumn("rule", F.when(~F.col("base_failed"), first_rule(rules)))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that neither the base rules nor the learned list reject."""
-    rejected = judge_quality(docs, labels).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    """The documents that neither the base rules nor the learned list reject; a good text stays
+    also where another one with its doc_id goes."""
+    rules = learn_rules(*labelled_cases(docs, labels))
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version"))
+    rejected = judged(docs.select(key.alias("doc_id"), "text"), rules).where("not kept") \
+        .select(F.col("doc_id").alias("rejected")).distinct()
+    return docs.join(rejected, key.eqNullSafe(F.col("rejected")), "left_anti")

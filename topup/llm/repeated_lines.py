@@ -5,8 +5,9 @@ Every line that has a word is hashed, whatever its length. Passages also recur i
 lines, so the text is hashed once more in chunks that end where sentences end, and in long
 sentences at places that the words around them determine: a copied passage falls into the
 same chunks wherever it stands. Of all units with one digest the earliest stays, by doc_id
-and place. Later lines are cut out of their documents, and later chunks where enough of them
-follow each other; the cut places are kept as offsets into the original text.
+and place. Later lines and chunks are cut out of their documents where enough of them follow
+each other: a short line that many texts have, such as a closing brace, stays unless the
+paragraph around it was copied too. The cut places are kept as offsets into the original text.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from topup.llm.shingles import MIX, mixed
 from topup.llm.staging import staged
 
-# Fewer repeated words in a row inside a line recur by chance and say nothing about copying.
+# Fewer repeated words in a row recur by chance and say nothing about copying.
 PASSAGE_WORDS = 20
 
-# Shorter sentences recur by chance next to a passage.
+# Shorter sentences and lines recur by chance next to a passage.
 SURE_WORDS = 5
 
 # Words on either side that decide whether a long sentence is divided at a word.
@@ -110,7 +111,7 @@ def repeatable_units(docs: DataFrame) -> DataFrame:
 
 def passages(chunks: list[dict]) -> list[tuple[int, int, int | None]]:
     """First word, end and earlier document of the repeated passages, given a text's repeated
-    chunks in order. A short chunk counts at the end of a passage only if the earlier document
+    lines or chunks in order. A short chunk counts at the end of a passage only if the earlier document
     has it next to the same chunk."""
     runs, last = [], None
     for u in chunks:
@@ -130,11 +131,24 @@ def passages(chunks: list[dict]) -> list[tuple[int, int, int | None]]:
     return found
 
 
+def within(units: list[dict], runs: list[tuple[int, int, int | None]]):
+    """The units that lie in one of the runs, both in order."""
+    runs = iter(runs)
+    run = next(runs, None)
+    for u in units:
+        while run and run[1] <= u["start"]:
+            run = next(runs, None)
+        if run and run[0] <= u["start"]:
+            yield u
+
+
 def cut_places(text: str, repeated: list[dict]) -> list[tuple[int, int, int | None]]:
     """Start, end and earlier document of every place to cut, in order, for the repeated
     units of a text. A line goes with its line break, a part of one with the blanks after it."""
-    lines = {u["start"]: u["kept_in"] for u in repeated if u["line"]}
-    runs = passages(sorted((u for u in repeated if not u["line"]), key=lambda u: u["start"]))
+    repeated = sorted(repeated, key=lambda u: u["start"])
+    whole = [u for u in repeated if u["line"]]
+    lines = {u["start"]: u["kept_in"] for u in within(whole, passages(whole))}
+    runs = passages([u for u in repeated if not u["line"]])
     found, at, first, joined = [], 0, 0, None
     for line in text.split("\n"):
         many, stop = len(line.split()), min(at + len(line) + 1, len(text))

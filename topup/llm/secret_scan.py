@@ -66,9 +66,9 @@ def found_spans(rule: Rule, rank: int) -> Column:
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
-def with_blob(docs: DataFrame) -> DataFrame:
-    """Add the digest of each text; a null text is an empty one."""
-    return docs.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+def blob_of(text: Column) -> Column:
+    """The digest by which a text is known; a null text is an empty one."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None,
@@ -77,7 +77,7 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None,
     rule version that ``ledger`` does not have, also where nothing was found."""
     if ledger is None:
         ledger = docs.sparkSession.createDataFrame([], LEDGER)
-    blobs = (with_blob(docs.select("text")).groupBy("blob")
+    blobs = (docs.select("text", blob_of(F.col("text")).alias("blob")).groupBy("blob")
              .agg(F.first(F.coalesce("text", F.lit(""))).alias("text")))
     known = ledger.groupBy("blob").agg(F.collect_set("rule").alias("known"))
     parts = [F.when(~F.coalesce(F.array_contains("known", rule.key), F.lit(False)),
@@ -102,24 +102,25 @@ def find_secrets(docs: DataFrame, ledger: DataFrame,
     gives a row, also repeated ones and null ids; a null text is an empty one.
     """
     none = F.expr(f"cast(array() as {SPANS})")
-    return (with_blob(docs.select("doc_id", "text")).select("doc_id", "blob")
+    return (docs.select("doc_id", blob_of(F.col("text")).alias("blob"))
             .join(spans_by_blob(ledger, rules), "blob", "left")
             .select("doc_id", "blob", F.coalesce("spans", none).alias("spans")))
 
 
 def mask_secrets(docs: DataFrame, ledger: DataFrame, mask: str = "[secret]",
                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents with every finding replaced by ``mask``; the rest stays as it is."""
-    pieces = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda seen, s: F.struct(
+    """The documents with every finding replaced by ``mask``; the rest stays as it is, other
+    columns of any name included. Findings that overlap have one mask."""
+    text = F.col("row.text")
+    start = F.expr("struct(0 as at, cast(array() as array<string>) as parts)")
+    masked = F.aggregate(
+        "spans", start, lambda seen, s: F.struct(
             F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(s["start"] < seen["at"], seen["text"]).otherwise(F.concat(
-                seen["text"], F.substring(F.col("text"), seen["at"] + 1, s["start"] - seen["at"]),
-                F.lit(mask))).alias("text")),
-        lambda seen: F.concat(seen["text"], F.substring(
-            F.col("text"), seen["at"] + 1, F.length("text"))))
-    found = spans_by_blob(ledger, rules)
-    return (with_blob(docs).join(found, "blob", "left")
-            .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pieces))
-            .select(docs.columns))
+            F.when(s["start"] < seen["at"], seen["parts"]).otherwise(F.array_append(
+                seen["parts"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]))).alias("parts")),
+        lambda seen: F.array_join(F.array_append(
+            seen["parts"], F.substring(text, seen["at"] + 1, F.length(text))), mask))
+    rows = docs.select(F.struct("*").alias("row"), blob_of(F.col("text")).alias("blob"))
+    return (rows.join(spans_by_blob(ledger, rules), "blob", "left")
+            .select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(masked))
+                    .alias("row")).select("row.*"))

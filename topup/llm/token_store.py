@@ -58,8 +58,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """Encode every whole text and write the ids in ascending order of doc_id.
 
     ``docs`` needs doc_id and text; other columns are ignored. A null or empty text has
-    the end id alone. Repeated doc_ids are kept, each with its own ids; a null doc_id
-    comes first. An empty table gives an empty store.
+    the end id alone. Repeated doc_ids are kept, each with its own ids and in the order of
+    their texts; a null doc_id comes first. An empty table gives an empty store.
     """
 
     def segments(batches):
@@ -95,7 +95,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         if held:
             yield segment()[0]
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(segments, SEGMENT).write.parquet(path))
 
 
