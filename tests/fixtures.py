@@ -15,7 +15,7 @@ ABSENT = object()
 
 # Request stamp, service, result, fee, completion stamp, province code.
 EDGE_ROWS = [
-    ("20170412030007090", "reChargeNotifyReq", "0000", "1000", "20170412030030017", "100"),
+    ("20170412030008190", "reChargeNotifyReq", "0000", "1000", "20170412030031117", "100"),
     ("20170412030045000", "reChargeNotifyReq", "0000", "3000", "20170412030105000", "200"),
     ("20170412030110000", "reChargeNotifyReq", "9999", ABSENT, ABSENT, "200"),
     ("20170412115959000", "reChargeNotifyReq", "0000", "500", "20170412120001000", "100"),
@@ -28,7 +28,7 @@ EDGE_ROWS = [
     ("20170412030045000", "reChargeNotifyReq", "0000", "3000", "20170412030105000", "200"),
 ]
 
-PROVINCE_LINES = ["100 北京", "200 广东", "210 上海"]
+PROVINCE_LINES = ["100 北岭", "200 广泽", "210 东坪"]
 
 FIELDS = ("requestId", "serviceName", "bussinessRst", "chargefee", "receiveNotifyTime",
           "provinceCode")

@@ -72,18 +72,18 @@ def test_province_daily_and_ranking(edge, dimension):
     named = rankings.named_province_daily(recharge_facts(edge), dimension)
     day = {r["province_code"]: (r["province"], r["total"], r["success"])
            for r in named.where("day = '20170412'").collect()}
-    assert day == {"100": ("北京", 3, 3), "200": ("广东", 3, 2), "210": ("上海", 1, 1),
+    assert day == {"100": ("北岭", 3, 3), "200": ("广泽", 3, 2), "210": ("东坪", 1, 1),
                    "999": (None, 1, 1)}
     ranked = rankings.rank_provinces(named, "total").where("day = '20170412'").orderBy("rank")
-    assert [r["province"] for r in ranked.collect()] == ["广东", "北京", "上海"]
+    assert [r["province"] for r in ranked.collect()] == ["广泽", "北岭", "东坪"]
 
 
 def test_province_join_drops_unknown_codes(edge, dimension):
     facts = recharge_facts(edge, ignore_case=True)
     orders = rankings.province_orders(facts, dimension)
     assert {(r["day"], r["province"]): r["total"] for r in orders.collect()} == {
-        ("20170412", "北京"): 4, ("20170412", "广东"): 3, ("20170412", "上海"): 1,
-        ("20170413", "北京"): 1}
+        ("20170412", "北岭"): 4, ("20170412", "广泽"): 3, ("20170412", "东坪"): 1,
+        ("20170413", "北岭"): 1}
 
 
 def test_exact_copies_count_once(spark):

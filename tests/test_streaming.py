@@ -170,4 +170,4 @@ def test_province_ranking_job(spark, run_dir, dimension):
     boards = store_ops.counter_read(jobs.counter_rows(spark, s.out)).where(
         F.col("key") == "rc-province-allrecharge").collect()
     assert {r["field"]: r["value"] for r in boards} == {
-        "20170412北京": "4.0", "20170412广东": "3.0", "20170412上海": "1.0", "20170413北京": "1.0"}
+        "20170412北岭": "4.0", "20170412广泽": "3.0", "20170412东坪": "1.0", "20170413北岭": "1.0"}

@@ -66,17 +66,20 @@ def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
     or followed by more text. Field names match exactly; other fields are ignored.
 
     The parser stops at the end of the first object, so the value is read as the first
-    element of an array, which fails or gets longer where more follows. The parse is emitted
-    by a generator, which filters on the decoded fields cannot be pushed below; otherwise the
-    optimizer would inline the parse into every pushed-down predicate and decode each message
-    twice.
+    element of an array, which fails or gets longer where more follows. Only what looks like the
+    end of that array gets past it; such a value is also read as the field of an object, where it
+    fails. The parse is emitted by a generator, which filters on the decoded fields cannot be
+    pushed below; otherwise the optimizer would inline the parse into every pushed-down predicate
+    and decode each message twice.
     """
     parsed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(",{}]")), LOG_JSON_SCHEMA,
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    with_json = records.select(*records.columns,
-                               F.inline(F.array(F.struct(parsed.alias("_logs")))))
+    as_field = F.from_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")), "v string")["v"]
+    more = F.col(value).rlike(r"(?s)\}\s*,\s*\{.*\]") & F.when(F.lit(True), as_field.isNull())
+    with_json = records.select(*records.columns, F.inline(F.array(F.struct(
+        parsed.alias("_logs"), more.alias("_more")))))
     log = F.get("_logs", F.lit(0))
-    malformed = F.coalesce((F.size("_logs") != 2) | log.isNull(), F.lit(True))
+    malformed = F.coalesce((F.size("_logs") != 2) | log.isNull() | F.col("_more"), F.lit(True))
     fields = [F.when(~malformed, number_text(F.col(value), f, log[f])).alias(f) for f in LOG_FIELDS]
     return with_json.select(*records.columns, *fields, malformed.alias("malformed"))
 

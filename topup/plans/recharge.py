@@ -14,16 +14,20 @@ from topup.operators.joins import province_join as join_provinces
 from topup.operators.joins import province_lookup as lookup_provinces
 from topup.operators.joins import unknown_province_codes as unknown_codes
 from topup.operators.records import decode_log as decode
-from topup.operators.records import (distinct_records, of_status, of_topic, rejects_of,
-                                    service_match, successes)
+from topup.operators.records import (distinct_records, facts_of, of_status, of_topic,
+                                    rejects_of, service_match, successes)
 from topup.plans import tables as t
+from topup.session import new_run_folder
 from topup.sources.topic import landed_records, record_lines, records_from_positions
 
 
 # Record-level queries.
 
 def recharge_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return t.facts(spark, folder)
+    """The facts; rejected records are set aside in a ``quarantine`` run folder with their reason."""
+    classified = t.classified(spark, folder)
+    rejects_of(classified).write.parquet(f"{new_run_folder(spark, 'quarantine')}/rows")
+    return facts_of(classified)
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +287,12 @@ def topic_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_dump(spark: SparkSession, folder: str) -> DataFrame:
-    return record_lines(landed_records(t.messages(spark, folder)))
+    """Every record as a line of text files, read back from them."""
+    path = f"{new_run_folder(spark, 'record-dump')}/lines"
+    record_lines(landed_records(t.messages(spark, folder))).select("line").write.text(path)
+    line = spark.read.text(path).withColumnRenamed("value", "line")
+    return line.select(F.get_json_object("line", "$.partition").cast("int").alias("partition"),
+                       F.get_json_object("line", "$.offset").cast("bigint").alias("offset"), "line")
 
 
 # Province dimensions.

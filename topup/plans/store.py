@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topup.operators import store
 from topup.plans import tables as t
+from topup.session import new_run_folder
+from topup.streaming.jobs import counter_table
 
 
 def counter_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,4 +19,8 @@ def leaderboard_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counter_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    return store.compact(t.counter_store(spark, folder))
+    """Publish the store's history as one table, compact it, and read the result."""
+    table = counter_table(spark, new_run_folder(spark, "compaction"))
+    table.publish(store.compact(t.counter_store(spark, folder)), "history", 0)
+    table.rewrite()
+    return table.read()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topup.operators import words
 from topup.plans import tables as t
-from topup.sources.topic import publish_rows
+from topup.session import new_run_folder
+from topup.sources.topic import publish_rows, write_partition_folders
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,5 +31,9 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The line table as messages of topic ``lines`` over three partitions."""
-    return publish_rows(t.lines(spark, folder), "line_id", "lines", 3)
+    """The line table as messages of topic ``lines``, landed as a folder for each of its three
+    partitions and read back."""
+    path = f"{new_run_folder(spark, 'published-topic')}/messages"
+    messages = publish_rows(t.lines(spark, folder), "line_id", "lines", 3)
+    write_partition_folders(messages, path)
+    return spark.read.schema(messages.schema).parquet(path).select(messages.columns)

@@ -2,17 +2,16 @@
 
 Every job is a Structured Streaming query (or two) over a record or line
 stream. Running totals live in Spark's checkpointed state store; each
-micro-batch publishes the rows it changed as absolute values to its own
-``batch_id=N`` folder, so a restart on the same checkpoint, or a batch run
-again after a failure, leaves the published totals exactly right. No
-watermark closes a KPI bucket: a record of any age updates its own
-request-time bucket.
+micro-batch publishes the rows it changed as absolute values, so a restart on
+the same checkpoint, or a batch run again after a failure, leaves the published
+totals exactly right. No watermark closes a KPI bucket: a record of any age
+updates its own request-time bucket.
 
 Output folders under a job's ``out`` folder:
 
-- ``kpis``: typed all-grains rows (grain, bucket columns, measures)
+- ``kpis``: typed all-grains rows (grain, bucket columns, measures), a published table
 - ``counters``: the store layout (key, field, value, written_at), including
-  province leaderboards with the score as text
+  province leaderboards with the score as text, a published table
 - ``quarantine``: rejected records with their reason
 - ``offsets``: per batch and partition, the offsets read
 - ``ratios``: typed rows of the single-metric job
@@ -34,11 +33,19 @@ from topup.operators.joins import province_join
 from topup.operators.records import classified_records, facts_of, rejects_of
 from topup.schemas import DEFAULT_KEY_PREFIX, RECHARGE_SERVICE, SUCCESS_CODE
 from topup.sinks import store
+from topup.sinks.key_value import KeyValueStore
+from topup.sinks.published import PublishedTable
 
 TWO_SECONDS = "2 seconds"
 
 BatchHook = Callable[[int], None]
 
+KPI_KEY = ("grain", "day", "hour", "minute", "province_code")
+MEASURES = ("total", "success", "amount", "latency_ms")
+
+# Batches after which a job compacts the tables it publishes.
+COMPACT_EVERY = 200
+
 
 @dataclass
 class JobSettings:
@@ -47,7 +54,10 @@ class JobSettings:
     ``trigger`` is a processing-time interval such as ``"2 seconds"``, or
     ``"available-now"`` for a bounded run over what the source holds now.
     ``after_write`` is called with the batch id once a batch's outputs are
-    written and before the batch is committed.
+    written and before the batch is committed. ``key_value`` is a further store
+    that the KPI job publishes to. With ``continue_published`` a KPI job that
+    starts on a new checkpoint adds to the totals published so far, for instance
+    by a backfill, and its input must begin where those end.
     """
     out: str
     checkpoint: str
@@ -56,6 +66,8 @@ class JobSettings:
     service: str = RECHARGE_SERVICE
     success_code: str = SUCCESS_CODE
     after_write: BatchHook | None = None
+    key_value: KeyValueStore | None = None
+    continue_published: bool = False
     queries: list = field(default_factory=list)
 
     def path(self, name: str) -> str:
@@ -99,6 +111,52 @@ def _persisted(batch: DataFrame, fn) -> None:
         batch.unpersist()
 
 
+def kpi_table(spark, out: str) -> PublishedTable:
+    return PublishedTable(spark, f"{out.rstrip('/')}/kpis", KPI_KEY)
+
+
+def counter_table(spark, out: str) -> PublishedTable:
+    return PublishedTable(spark, f"{out.rstrip('/')}/counters", ("key", "field"))
+
+
+def _counters(entries: DataFrame, batch_id: int) -> DataFrame:
+    return entries.select("key", "field", F.col("value").cast("string"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+                          F.current_timestamp().alias("written_at"))
+
+
+def _publish(table: PublishedTable, rows: DataFrame, settings: JobSettings, batch_id: int) -> int | None:
+    """Publish a batch's rows under the name of the job's checkpoint; now and then, compact."""
+    number = table.publish(rows, settings.checkpoint, batch_id)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        table.rewrite()
+    return number
+
+
+def opening_totals(spark, settings: JobSettings) -> DataFrame | None:
+    """The totals that a job with ``continue_published`` adds to, as they stood at its first start."""
+    root = settings.checkpoint_of("opening")
+    if settings.continue_published and not store.current_version(spark, root):
+        store.write_version(spark, kpi_table(spark, settings.out).read(), root)
+    return store.read_current(spark, root) if store.current_version(spark, root) else None
+
+
+def add_opening(rows: DataFrame, opening: DataFrame | None) -> DataFrame:
+    """Running totals plus those of the same buckets at the start."""
+    if opening is None:
+        return rows
+    before = opening.select(F.struct(*KPI_KEY).alias("bucket"), *(F.col(m).alias(f"_{m}") for m in MEASURES))
+    return rows.withColumn("bucket", F.struct(*KPI_KEY)).join(before, "bucket", "left").select(
+        *KPI_KEY, *((F.col(m) + F.coalesce(f"_{m}", F.lit(0))).cast(rows.schema[m].dataType).alias(m)
+                    for m in MEASURES))
+
+
+def with_codes_of_same_name(named: DataFrame, current: DataFrame) -> DataFrame:
+    """A batch's changed rows and the current ones of other codes whose province name changed."""
+    touched = named.where("grain = 'province'").select("day", "province").distinct()
+    return named.where("grain != 'province'").unionByName(
+        current.where("grain = 'province'").join(touched, ["day", "province"], "left_semi").select(named.columns))
+
+
 def start_intake(records: DataFrame, settings: JobSettings) -> StreamingQuery:
     """Audit and quarantine each batch of the record stream, before any filtering.
 
@@ -130,15 +188,25 @@ def start_kpis(records: DataFrame, dimension: DataFrame, settings: JobSettings,
                                         success_code=settings.success_code), dedupe=False)
     totals = kpis.all_grains(facts, grains)
 
+    spark = records.sparkSession
+    published, counters = kpi_table(spark, settings.out), counter_table(spark, settings.out)
+    opening = opening_totals(spark, settings)
+    shared_names = not dimension.groupBy("province").count().where("count > 1").isEmpty()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
-            named = kpis.name_grains(b, dimension)
-            store.write_batch(named, settings.path("kpis"), batch_id, skip_empty=False)
+            named = kpis.name_grains(add_opening(b, opening), dimension)
+            change = _publish(published, named, settings, batch_id)
+            if change is None:
+                return
+            if shared_names:
+                named = with_codes_of_same_name(named, published.read())
             entries = layouts.kpi_key_layout(named, settings.prefix)
-            boards = store.board_entries_as_counters(
-                layouts.leaderboard_entries(named, settings.prefix))
-            store.write_counter_batch(entries.unionByName(boards), settings.path("counters"),
-                                      batch_id, skip_empty=False)
+            boards = layouts.leaderboard_entries(named, settings.prefix)
+            _publish(counters, _counters(entries.unionByName(store.board_entries_as_counters(boards)), batch_id),
+                     settings, batch_id)
+            if settings.key_value:
+                settings.key_value.publish(entries, boards, change)
         _persisted(batch, work)
 
     return _start(totals, "kpis", settings, handle)
@@ -159,14 +227,13 @@ def start_ratio_job(records: DataFrame, settings: JobSettings) -> StreamingQuery
     facts = facts_of(classified_records(records, service=settings.service,
                                         success_code=settings.success_code), dedupe=False)
     totals = kpis.all_grains(facts, ("day", "hour", "minute"))
+    counters = counter_table(records.sparkSession, settings.out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
             rows = kpis.metric_ratio_rows(b)
             store.write_batch(rows, settings.path("ratios"), batch_id, skip_empty=False)
-            store.write_counter_batch(layouts.ratio_entries(rows, settings.prefix)
-                                      .select("key", "field", "value"),
-                                      settings.path("counters"), batch_id, skip_empty=False)
+            _publish(counters, _counters(layouts.ratio_entries(rows, settings.prefix), batch_id), settings, batch_id)
         _persisted(batch, work)
 
     return _start(totals, "ratios", settings, handle)
@@ -185,6 +252,7 @@ def start_province_ranking_job(records: DataFrame, dimension: DataFrame,
     joined = province_join(facts, dimension)
     scores = joined.groupBy("day", "province").agg(
         F.count(F.lit(1)).alias("total"), F.sum("success").cast("bigint").alias("success"))
+    counters = counter_table(records.sparkSession, settings.out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
@@ -196,8 +264,7 @@ def start_province_ranking_job(records: DataFrame, dimension: DataFrame,
                 F.struct(F.lit(f"{settings.prefix}-province-succ").alias("key"),
                          member.alias("member"), F.col("success").cast("double").alias("score")),
             )).alias("_b")).select("_b.*")
-            store.write_counter_batch(store.board_entries_as_counters(boards),
-                                      settings.path("counters"), batch_id, skip_empty=False)
+            _publish(counters, _counters(store.board_entries_as_counters(boards), batch_id), settings, batch_id)
         _persisted(batch, work)
 
     return _start(scores, "scores", settings, handle)
@@ -235,10 +302,11 @@ def start_running_word_count(lines: DataFrame, settings: JobSettings,
                              key: str = "Streaming-wc") -> StreamingQuery:
     """Cumulative word counts in the state store, published under one store key."""
     counts = words.word_count(lines)
+    counters = counter_table(lines.sparkSession, settings.out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _persisted(batch, lambda b: store.write_counter_batch(
-            layouts.word_entries(b, key), settings.path("counters"), batch_id, skip_empty=False))
+        _persisted(batch, lambda b: _publish(counters, _counters(layouts.word_entries(b, key), batch_id),
+                                             settings, batch_id))
 
     return _start(counts, "words", settings, handle)
 
@@ -262,10 +330,9 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
 
 def kpi_rows(spark, out: str) -> DataFrame:
     """Current all-grains rows published by the KPI job."""
-    return store.read_latest(spark, f"{out}/kpis",
-                             ("grain", "day", "hour", "minute", "province_code"))
+    return kpi_table(spark, out).read()
 
 
 def counter_rows(spark, out: str) -> DataFrame:
-    """The counter store a job published, one row per key, field and batch."""
-    return store.read_batches(spark, f"{out}/counters")
+    """The current counters a job published, one row per key and field."""
+    return counter_table(spark, out).read()
