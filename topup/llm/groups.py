@@ -98,10 +98,13 @@ def grouped_documents(docs: DataFrame, size: int, percent: int, marks_of: Callab
 
 def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The first document of each group, and all documents without words, with all columns."""
+    # One key column for both steps, so that the texts are shuffled once.
     kept = groups.where("n_shingles = 0 or (version = first.version and doc_id <=> first.doc_id)") \
-        .select("doc_id", "version", (F.col("n_shingles") == 0).alias("blank")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
-                       F.xxhash64("text").alias("digest"))
-    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("digest")))
-    once = rows.where("not blank").dropDuplicates(["id", "digest"])
-    return once.select("row.*").union(rows.where("blank").select("row.*"))
+        .select(F.struct(F.col("doc_id").alias("id"), F.col("version").alias("digest")).alias("key"),
+                (F.col("n_shingles") == 0).alias("blank")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest")).alias("key"))
+    rows = rows.join(kept, "key")
+    # Rows without words are all different.
+    once = F.when(F.col("blank"), F.monotonically_increasing_id())
+    return rows.withColumn("once", once).dropDuplicates(["key", "once"]).select("row.*")
