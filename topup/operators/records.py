@@ -74,8 +74,8 @@ def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
     """
     parsed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(",{}]")), LOG_JSON_SCHEMA,
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    as_field = F.from_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")), "v string")["v"]
-    more = F.col(value).rlike(r"(?s)\}\s*,\s*\{.*\]") & F.when(F.lit(True), as_field.isNull())
+    as_field = F.get_json_object(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")), "$.v")
+    more = F.col(value).rlike(r"(?s)\}\s*,\s*\{.*\]") & as_field.isNull()
     with_json = records.select(*records.columns, F.inline(F.array(F.struct(
         parsed.alias("_logs"), more.alias("_more")))))
     log = F.get("_logs", F.lit(0))
