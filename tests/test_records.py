@@ -161,3 +161,12 @@ def test_only_one_whole_json_object_is_well_formed(spark):
     got = {r["value"]: r for r in decode_log(df).collect()}
     assert {v: r["chargefee"] for v, r in got.items()} == cases
     assert {v for v, r in got.items() if r["malformed"]} == {v for v, fee in cases.items() if fee is None}
+
+
+def test_a_province_precisely_at_the_limit_is_no_outlier(spark):
+    # Day a: 50 of 100 succeed. With 36 orders the limit is a drop of 3 * 0.5 / 6 = 0.25: 9 successes.
+    rows = [("a", "x", None, 36, 9), ("a", None, None, 64, 41), ("b", "x", None, 36, 8), ("b", "y", None, 64, 42),
+            ("c", "x", None, 5, 0)]
+    daily = spark.createDataFrame(rows, "day string, province_code string, province string, total long, success long")
+    found = rankings.province_rate_outliers(daily).collect()
+    assert [(r["day"], r["province_code"], r["day_rate"]) for r in found] == [("b", "x", 0.5)]

@@ -11,7 +11,7 @@ times provinces, which does not grow with message volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topup.operators.joins import province_join
@@ -94,3 +94,28 @@ def province_hourly(facts: DataFrame, dimension: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"), F.sum("success").cast("bigint").alias("success"))
     return province_lookup(per_hour, dimension).select(
         "day", "hour", "province_code", "province", "total", "success")
+
+
+def province_rate_outliers(named_daily: DataFrame, deviations: int = 3) -> DataFrame:
+    """The provinces of a day whose success rate lies more than ``deviations`` standard deviations
+    below that of all the day's orders, so that few orders need a larger drop than many.
+
+    ``named_daily`` has day, province_code, province, total and success. The comparison is made
+    on whole numbers: with a province's n orders and s successes among the day's N and S, the
+    condition is S n - s N > deviations * sqrt(S (N - S) n). A day has one row per code, so the
+    window over it stays small.
+    """
+    def whole(name: str) -> Column:
+        return F.col(name).cast("decimal(19,0)")
+
+    day = Window.partitionBy("day")
+    with_day = named_daily.withColumns({
+        "_total": F.sum("total").over(day), "_success": F.sum("success").over(day)})
+    drop = (whole("_success") * whole("total") - whole("success") * whole("_total")).cast("decimal(19,0)")
+    spread = (whole("_success") * (whole("_total") - whole("_success"))).cast("decimal(25,0)") * whole("total").cast(
+        "decimal(12,0)")
+    far = (drop > 0) & (drop * drop > spread * F.lit(deviations ** 2).cast("decimal(4,0)"))
+    return with_day.where(far).select(
+        "day", "province_code", "province", "total", "success",
+        (F.col("success").cast("double") / F.col("total")).alias("success_rate"),
+        (F.col("_success").cast("double") / F.col("_total")).alias("day_rate"))

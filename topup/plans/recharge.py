@@ -192,6 +192,11 @@ def province_daily_success_rate(spark: SparkSession, folder: str) -> DataFrame:
         "success_rate", F.try_divide(F.col("success").cast("double"), F.col("total")))
 
 
+def province_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the provinces whose success rate is far below the day's."""
+    return rankings.province_rate_outliers(kpi_province_daily(spark, folder))
+
+
 def unknown_province_codes(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_codes(t.facts(spark, folder), t.provinces(spark, folder))
 

@@ -338,6 +338,16 @@ FROM facts f LEFT JOIN provinces_dim p ON f.province_code = p.province_code"""
 PROVINCE_DAILY_SUCCESS_RATE = _EXACT + "," + _PROVINCE_DAILY + """
 SELECT *, CAST(success AS DOUBLE) / total AS success_rate FROM province_daily"""
 
+PROVINCE_RATE_OUTLIERS = _EXACT + "," + _PROVINCE_DAILY + """,
+with_day AS (
+    SELECT *, CAST(sum(total) OVER d AS HUGEINT) AS n, CAST(sum(success) OVER d AS HUGEINT) AS s
+    FROM province_daily WINDOW d AS (PARTITION BY day))
+SELECT day, province_code, province, total, success, CAST(success AS DOUBLE) / total AS success_rate,
+       CAST(s AS DOUBLE) / CAST(n AS DOUBLE) AS day_rate
+FROM with_day
+WHERE s * total > success * n
+  AND (s * total - success * n) * (s * total - success * n) > 9 * s * (n - s) * total"""
+
 UNKNOWN_PROVINCE_CODES = _EXACT + """
 SELECT province_code, count(*) AS total, count(DISTINCT day) AS days
 FROM facts f
