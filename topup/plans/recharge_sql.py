@@ -460,3 +460,33 @@ SELECT r.* FROM r LEFT JOIN s USING ("partition") WHERE s.start IS NULL OR r."of
 DIMENSION_TEXT_SCAN = _EXACT + "\nSELECT * FROM text_dim"
 
 DIMENSION_FROM_MAPPING = _EXACT + "\nSELECT * FROM provinces_dim"
+
+TOPIC_LEDGER = """
+WITH landed AS (SELECT topic, "partition", "offset", CAST("timestamp" AS DATE) AS arrival_date FROM recharge_messages),
+once AS (SELECT DISTINCT topic, "partition", "offset" FROM landed),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS n FROM once),
+dates AS (SELECT topic, "partition", arrival_date, count(*) AS landed, count(DISTINCT "offset") AS records,
+                 min("offset") AS first_offset, max("offset") AS last_offset
+          FROM landed GROUP BY ALL)
+SELECT d.*, (d.last_offset - d.first_offset) - (b.n - a.n) AS missing
+FROM dates d
+JOIN ranked a ON a.topic = d.topic AND a."partition" = d."partition" AND a."offset" = d.first_offset
+JOIN ranked b ON b.topic = d.topic AND b."partition" = d."partition" AND b."offset" = d.last_offset"""
+
+BOARD_CHANGES = _EXACT + """,
+arrived AS (SELECT f.day, p.province, date_trunc('hour', f."timestamp") + INTERVAL 1 HOUR AS as_of
+            FROM fact_rows f JOIN provinces p ON p.province_code = f.province_code),
+boards AS (SELECT h.day, h.as_of, a.province, count(*) AS total
+           FROM (SELECT DISTINCT day, as_of FROM arrived) h
+           JOIN arrived a ON a.day = h.day AND a.as_of <= h.as_of GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day, as_of ORDER BY total DESC, province DESC) AS rank FROM boards),
+compared AS (SELECT *, lag(rank) OVER (PARTITION BY day, province ORDER BY as_of) AS previous_rank FROM ranked)
+SELECT day, as_of, province, total, rank, previous_rank FROM compared WHERE rank IS DISTINCT FROM previous_rank"""
+
+ORDER_STATES = _EXACT + """,
+sent AS (SELECT f.*, c.bussinessRst AS result_code FROM fact_rows f JOIN classified c USING ("partition", "offset")),
+newest AS (SELECT DISTINCT ON (requestId) requestId, result_code, success, amount, province_code FROM sent
+           ORDER BY requestId, "timestamp" DESC, "partition" DESC, "offset" DESC),
+seen AS (SELECT requestId, count(*) AS notifications, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+         FROM sent GROUP BY requestId)
+SELECT * FROM newest JOIN seen USING (requestId)"""

@@ -79,6 +79,10 @@ class PublishedTable:
         rows.write.parquet(f"{self.root}/{name}")
         return name
 
+    def last_batch(self, writer: str) -> int:
+        """The latest batch that ``writer`` has published; -1 before its first."""
+        return self.state()[1]["writers"].get(writer, [-1])[0]
+
     def publish(self, rows: DataFrame, writer: str, batch_id: int) -> int | None:
         """Put a batch's rows on top and return the number of the change.
 

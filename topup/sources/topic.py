@@ -125,11 +125,12 @@ def publish_rows(rows: DataFrame, id_col: str, topic: str, partitions: int,
 
 
 def write_to_broker(messages: DataFrame, brokers: str) -> None:
-    """Send messages to the broker, each to its own partition."""
-    (messages.select("topic", "partition", "key", "value").write.format("kafka")
+    """Send messages to the broker, each to its own partition, with their headers if they have any."""
+    columns = [c for c in ("topic", "partition", "key", "value", "headers") if c in messages.columns]
+    (messages.select(*columns).write.format("kafka")
      .option("kafka.bootstrap.servers", brokers).save())
 
 
-def write_partition_folders(messages: DataFrame, path: str) -> None:
+def write_partition_folders(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Land messages as Parquet folders, one per partition (offline form of a topic)."""
-    messages.write.mode("overwrite").partitionBy("partition").parquet(path)
+    messages.write.mode(mode).partitionBy("partition").parquet(path)

@@ -77,8 +77,8 @@ class JobSettings:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
 
-def _start(df: DataFrame, name: str, settings: JobSettings, handler, mode: str = "update"
-           ) -> StreamingQuery:
+def start_query(df: DataFrame, name: str, settings: JobSettings, handler, mode: str = "update"
+                ) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         handler(batch, batch_id)
         if settings.after_write:
@@ -96,7 +96,7 @@ def _start(df: DataFrame, name: str, settings: JobSettings, handler, mode: str =
     return q
 
 
-def _persisted(batch: DataFrame, fn) -> None:
+def on_persisted(batch: DataFrame, fn) -> None:
     """Run ``fn`` on a cached, non-empty batch.
 
     One ``count`` computes the batch (and its state updates) once into the
@@ -124,7 +124,7 @@ def _counters(entries: DataFrame, batch_id: int) -> DataFrame:
                           F.current_timestamp().alias("written_at"))
 
 
-def _publish(table: PublishedTable, rows: DataFrame, settings: JobSettings, batch_id: int) -> int | None:
+def publish_batch(table: PublishedTable, rows: DataFrame, settings: JobSettings, batch_id: int) -> int | None:
     """Publish a batch's rows under the name of the job's checkpoint; now and then, compact."""
     number = table.publish(rows, settings.checkpoint, batch_id)
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
@@ -171,9 +171,9 @@ def start_intake(records: DataFrame, settings: JobSettings) -> StreamingQuery:
                                    success_code=settings.success_code)
             store.write_batch(rejects_of(c, dedupe=False), settings.path("quarantine"), batch_id,
                               skip_empty=False)
-        _persisted(batch, work)
+        on_persisted(batch, work)
 
-    return _start(records, "intake", settings, handle, mode="append")
+    return start_query(records, "intake", settings, handle, mode="append")
 
 
 def start_kpis(records: DataFrame, dimension: DataFrame, settings: JobSettings,
@@ -196,20 +196,20 @@ def start_kpis(records: DataFrame, dimension: DataFrame, settings: JobSettings,
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
             named = kpis.name_grains(add_opening(b, opening), dimension)
-            change = _publish(published, named, settings, batch_id)
+            change = publish_batch(published, named, settings, batch_id)
             if change is None:
                 return
             if shared_names:
                 named = with_codes_of_same_name(named, published.read())
             entries = layouts.kpi_key_layout(named, settings.prefix)
             boards = layouts.leaderboard_entries(named, settings.prefix)
-            _publish(counters, _counters(entries.unionByName(store.board_entries_as_counters(boards)), batch_id),
+            publish_batch(counters, _counters(entries.unionByName(store.board_entries_as_counters(boards)), batch_id),
                      settings, batch_id)
             if settings.key_value:
                 settings.key_value.publish(entries, boards, change)
-        _persisted(batch, work)
+        on_persisted(batch, work)
 
-    return _start(totals, "kpis", settings, handle)
+    return start_query(totals, "kpis", settings, handle)
 
 
 def start_kpi_job(records: DataFrame, dimension: DataFrame, settings: JobSettings
@@ -233,10 +233,10 @@ def start_ratio_job(records: DataFrame, settings: JobSettings) -> StreamingQuery
         def work(b: DataFrame) -> None:
             rows = kpis.metric_ratio_rows(b)
             store.write_batch(rows, settings.path("ratios"), batch_id, skip_empty=False)
-            _publish(counters, _counters(layouts.ratio_entries(rows, settings.prefix), batch_id), settings, batch_id)
-        _persisted(batch, work)
+            publish_batch(counters, _counters(layouts.ratio_entries(rows, settings.prefix), batch_id), settings, batch_id)
+        on_persisted(batch, work)
 
-    return _start(totals, "ratios", settings, handle)
+    return start_query(totals, "ratios", settings, handle)
 
 
 def start_province_ranking_job(records: DataFrame, dimension: DataFrame,
@@ -264,10 +264,10 @@ def start_province_ranking_job(records: DataFrame, dimension: DataFrame,
                 F.struct(F.lit(f"{settings.prefix}-province-succ").alias("key"),
                          member.alias("member"), F.col("success").cast("double").alias("score")),
             )).alias("_b")).select("_b.*")
-            _publish(counters, _counters(store.board_entries_as_counters(boards), batch_id), settings, batch_id)
-        _persisted(batch, work)
+            publish_batch(counters, _counters(store.board_entries_as_counters(boards), batch_id), settings, batch_id)
+        on_persisted(batch, work)
 
-    return _start(scores, "scores", settings, handle)
+    return start_query(scores, "scores", settings, handle)
 
 
 def start_kpi_grain(records: DataFrame, grain: str, settings: JobSettings) -> StreamingQuery:
@@ -277,10 +277,10 @@ def start_kpi_grain(records: DataFrame, grain: str, settings: JobSettings) -> St
     totals = kpis.kpi_by(facts, grain)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _persisted(batch, lambda b: store.write_batch(b, settings.path(grain), batch_id,
+        on_persisted(batch, lambda b: store.write_batch(b, settings.path(grain), batch_id,
                                                       skip_empty=False))
 
-    return _start(totals, grain, settings, handle)
+    return start_query(totals, grain, settings, handle)
 
 
 def start_batch_word_count(lines: DataFrame, settings: JobSettings,
@@ -293,9 +293,9 @@ def start_batch_word_count(lines: DataFrame, settings: JobSettings,
             store.write_batch(c.drop("batch_id"), settings.path("words"), batch_id,
                               skip_empty=False)
             c.select("batch_id", "word", "n").show(preview_rows, truncate=False)
-        _persisted(counts, work)
+        on_persisted(counts, work)
 
-    return _start(lines, "words", settings, handle, mode="append")
+    return start_query(lines, "words", settings, handle, mode="append")
 
 
 def start_running_word_count(lines: DataFrame, settings: JobSettings,
@@ -305,10 +305,10 @@ def start_running_word_count(lines: DataFrame, settings: JobSettings,
     counters = counter_table(lines.sparkSession, settings.out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _persisted(batch, lambda b: _publish(counters, _counters(layouts.word_entries(b, key), batch_id),
+        on_persisted(batch, lambda b: publish_batch(counters, _counters(layouts.word_entries(b, key), batch_id),
                                              settings, batch_id))
 
-    return _start(counts, "words", settings, handle)
+    return start_query(counts, "words", settings, handle)
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:
