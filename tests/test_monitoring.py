@@ -135,3 +135,14 @@ def test_hourly_latency_quantiles_match_exact_ranks_on_small_groups(spark):
                                               exact(busy, 0.99))
     assert got[("20170412", "04", None)] == (1, 7, 7, 7)
     assert len(got) == 2
+
+
+def test_offset_gaps_take_one_scan_and_no_job_to_plan(spark, run_dir):
+    envelopes(spark, ["a", "b", "c"]).write.parquet(f"{run_dir}/topic")
+    records = spark.read.parquet(f"{run_dir}/topic")
+    spark.sparkContext.setJobGroup("planning", "offset gaps")
+    gaps = audits.offset_gaps(records)
+    plan = gaps._jdf.queryExecution().executedPlan().toString()
+    jobs_started = list(spark.sparkContext.statusTracker().getJobIdsForGroup("planning"))
+    spark.sparkContext.setJobGroup("", "")
+    assert plan.count("FileScan") == 1 and not jobs_started

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topup.operators.joins import size_checked_broadcast
 from topup.operators.kpis import all_grains
 from topup.operators.records import distinct_records, of_status, successes
 
@@ -14,56 +13,29 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.005
 
 
-# Width, in offsets, of the slices in which gap boundaries are paired.
-GAP_BUCKET = 1 << 20
+# Width, in offsets, of the slices in which neighbouring offsets are compared.
+GAP_BUCKET = 1 << 16
 
 
 def offset_gaps(records: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     """Maximal runs of offsets missing between each partition's first and last offset.
 
-    A gap starts after a present offset whose successor is absent and ends
-    at a present offset whose predecessor is absent. Both are found with
-    anti-joins spread over all offsets. Starts and ends alternate along the
-    offsets, so each start pairs with the next boundary. That pairing runs
-    within slices of ``bucket`` offsets; a gap that crosses slices pairs the
-    last start of a slice with the first boundary of the next slice that has
-    any, through one summary row per slice. No task holds more than a slice
-    of boundaries or a partition's slice summaries, however large or
-    gap-ridden one topic partition is.
+    One scan and one shuffle: each offset is compared with the next one of its slice of ``bucket``
+    offsets (a copy's next one is itself, which is no gap). One row per slice then carries the
+    slice's gaps and compares its last offset with the first of the next slice that has any.
     """
-    key = ["topic", "partition", "offset"]
-    present = records.select(*key)
-    succ_known = present.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    pred_known = present.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    bounds = present.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    bounds = size_checked_broadcast(bounds)
-    starts = (present.join(succ_known, key, "left_anti").distinct()
-              .join(bounds, ["topic", "partition"])
-              .where(F.col("offset") < F.col("_hi"))
-              .select("topic", "partition", (F.col("offset") + 1).alias("pos"),
-                      F.lit(0).alias("kind")))
-    ends = (present.join(pred_known, key, "left_anti").distinct()
-            .join(bounds, ["topic", "partition"])
-            .where(F.col("offset") > F.col("_lo"))
-            .select("topic", "partition", F.col("offset").alias("pos"), F.lit(1).alias("kind")))
-    slice_key = ["topic", "partition", "_b"]
-    marks = starts.unionByName(ends).withColumn("_b", F.floor(F.col("pos") / bucket))
-    w = Window.partitionBy(*slice_key).orderBy("pos")
-    local = (marks.withColumn("_next", F.lead("pos").over(w))
-             .withColumn("_next_kind", F.lead("kind").over(w)))
-    within = local.where((F.col("kind") == 0) & (F.col("_next_kind") == 1)).select(
-        "topic", "partition", F.col("pos").alias("gap_from"), F.col("_next").alias("gap_until"))
-    slices = marks.groupBy(*slice_key).agg(
-        F.min("pos").alias("_first"), F.min_by("kind", "pos").alias("_first_kind"),
-        F.max("pos").alias("_last"), F.max_by("kind", "pos").alias("_last_kind"))
-    ws = Window.partitionBy("topic", "partition").orderBy("_b")
-    across = (slices.withColumn("_next", F.lead("_first").over(ws))
-              .withColumn("_next_kind", F.lead("_first_kind").over(ws))
-              .where((F.col("_last_kind") == 0) & (F.col("_next_kind") == 1))
-              .select("topic", "partition", F.col("_last").alias("gap_from"),
-                      F.col("_next").alias("gap_until")))
-    return within.unionByName(across)
+    def gap(last, following):
+        return F.when(following > last + 1, F.struct((last + 1).alias("gap_from"), following.alias("gap_until")))
+
+    part, offset = ["topic", "partition"], F.col("offset")
+    placed = records.select(*part, "offset", F.floor(offset / bucket).alias("_slice"))
+    in_slice = Window.partitionBy(*part, "_slice").orderBy("offset")
+    slices = (placed.withColumn("_gap", gap(offset, F.lead("offset").over(in_slice)))
+              .groupBy(*part, "_slice")
+              .agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"), F.collect_list("_gap").alias("_gaps")))
+    next_first = F.lead("_first").over(Window.partitionBy(*part).orderBy("_slice"))
+    between = slices.select(*part, "_gaps", gap(F.col("_last"), next_first).alias("_gap"))
+    return between.select(*part, F.inline(F.concat("_gaps", F.array_compact(F.array("_gap")))))
 
 
 def intake_reconciliation(classified: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topup.operators.joins import size_checked_broadcast
 from topup.operators.records import successes
 from topup.schemas import GRAIN_COLUMNS, MONEY
 
@@ -93,9 +94,12 @@ def all_grains(facts: DataFrame, grains=GRAINS) -> DataFrame:
 
 def name_grains(grains: DataFrame, dimension: DataFrame) -> DataFrame:
     """Attach province names to the province grain of an all-grains table."""
-    from topup.operators.joins import province_lookup
-    named = province_lookup(grains, dimension)
-    return named.withColumn(
+    return with_names(grains, size_checked_broadcast(dimension))
+
+
+def with_names(grains: DataFrame, dimension: DataFrame) -> DataFrame:
+    """As ``name_grains``, for a dimension that needs no further size check."""
+    return grains.join(dimension, "province_code", "left").withColumn(
         "province", F.when(F.col("grain") == "province", F.col("province"))
     ).select(*GRAIN_COLUMNS)
 

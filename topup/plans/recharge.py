@@ -234,7 +234,7 @@ def duplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.offset_gaps(t.messages(spark, folder))
+    return audits.offset_gaps(t.table(spark, folder, "recharge_messages"))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

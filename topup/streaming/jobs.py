@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topup.operators import audits, kpis, layouts, words
-from topup.operators.joins import province_join
+from topup.operators.joins import province_join, size_checked_broadcast
 from topup.operators.records import classified_records, facts_of, rejects_of
 from topup.schemas import DEFAULT_KEY_PREFIX, RECHARGE_SERVICE, SUCCESS_CODE
 from topup.sinks import store
@@ -191,11 +191,12 @@ def start_kpis(records: DataFrame, dimension: DataFrame, settings: JobSettings,
     spark = records.sparkSession
     published, counters = kpi_table(spark, settings.out), counter_table(spark, settings.out)
     opening = opening_totals(spark, settings)
+    names = size_checked_broadcast(dimension)
     shared_names = not dimension.groupBy("province").count().where("count > 1").isEmpty()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(b: DataFrame) -> None:
-            named = kpis.name_grains(add_opening(b, opening), dimension)
+            named = kpis.with_names(add_opening(b, opening), names)
             change = publish_batch(published, named, settings, batch_id)
             if change is None:
                 return
