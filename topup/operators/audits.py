@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topup.operators.joins import size_checked_broadcast
 from topup.operators.kpis import all_grains
 from topup.operators.records import distinct_records, of_status, successes
+from topup.schemas import MONEY
 
 # Rank accuracy of the latency quantiles: 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
@@ -16,6 +18,9 @@ DISTINCT_RSD = 0.005
 # Width, in offsets, of the slices in which neighbouring offsets are compared.
 GAP_BUCKET = 1 << 16
 
+# Offsets that one of Spark's bitmaps holds.
+BITMAP_OFFSETS = 1 << 15
+
 
 def offset_gaps(records: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     """Maximal runs of offsets missing between each partition's first and last offset.
@@ -205,3 +210,45 @@ def result_code_mix(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     return per_code.join(per_day, "day").select(
         "day", "result_code", "total",
         (F.col("total") / F.col("_day_total")).alias("share"))
+
+
+def kpi_revisions(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Each day's orders, successes and amount as known at the end of every later date.
+
+    A fact is known from the date on which its record arrived. ``completeness`` is the share of the
+    day's final orders. Facts are added up per day and arrival date first; only those sums are
+    accumulated.
+    """
+    facts = of_status(classified, "fact", ("partition", "offset", "day", "timestamp", "success", "amount"), dedupe)
+    arrived = facts.groupBy("day", F.to_date("timestamp").alias("as_of")).agg(
+        F.count(F.lit(1)).alias("total"), F.sum("success").alias("success"), F.sum("amount").alias("amount"))
+    of_day = Window.partitionBy("day")
+    known = of_day.orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("total").over(known)
+    return arrived.select(
+        "day", "as_of", total.alias("total"), F.sum("success").over(known).alias("success"),
+        F.sum("amount").over(known).cast(MONEY).alias("amount"),
+        (total / F.sum("total").over(of_day)).alias("completeness"))
+
+
+def consumer_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per partition: where a consumer goes on reading, and how many records it has yet to read or has lost.
+
+    Reading goes on at the saved position, or at the smallest offset held if that is larger or no
+    position is saved. Copies of a record count once: unread offsets are kept as bits of one bitmap per
+    slice, so the shuffle carries bitmaps and not the records.
+    """
+    part = ["topic", "partition"]
+    saved = positions.groupBy(*part).agg(F.max("offset").alias("saved_offset"))
+    unread = F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset"))
+    slices = (records.select(*part, "offset", "timestamp").join(size_checked_broadcast(saved), part, "left")
+              .groupBy(*part, "saved_offset", F.floor(F.col("offset") / BITMAP_OFFSETS).alias("_slice")).agg(
+                  F.min("offset").alias("_first"),
+                  F.bitmap_construct_agg(F.when(unread, F.col("offset") % BITMAP_OFFSETS)).alias("_unread"),
+                  F.min(F.when(unread, F.col("timestamp"))).alias("_oldest")))
+    held = slices.groupBy(*part, "saved_offset").agg(
+        F.min("_first").alias("_first"), F.sum(F.bitmap_count("_unread")).alias("unread"),
+        F.min("_oldest").alias("oldest_unread"))
+    lost = F.greatest(F.col("_first") - F.col("saved_offset"), F.lit(0))
+    return held.select(*part, "saved_offset", F.greatest("saved_offset", "_first").alias("start_offset"),
+                       lost.alias("lost"), "unread", "oldest_unread")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from topup.functions import stamps
 from topup.functions.text import ascii_lower
 from topup.schemas import (DEFAULT_TOPIC, FACT_COLUMNS, LOG_FIELDS,
-                           LOG_JSON_SCHEMA, MONEY, RECHARGE_SERVICE, SUCCESS_CODE)
+                           MONEY, RECHARGE_SERVICE, SUCCESS_CODE, log_json_schema)
 
 RECORD_KEY = ("partition", "offset")
 
@@ -59,8 +59,8 @@ def number_text(value: Column, field: str, parsed: Column) -> Column:
     return F.when(parsed.contains("."), F.coalesce(F.try_element_at(same, F.lit(-1)), parsed)).otherwise(parsed)
 
 
-def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add the six log fields as text, plus ``malformed`` for undecodable values.
+def decode_log(records: DataFrame, value: str = "value", more_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Add the six log fields and ``more_fields`` as text, plus ``malformed`` for undecodable values.
 
     A value is malformed when it is anything but one JSON object: null, empty, truncated,
     or followed by more text. Field names match exactly; other fields are ignored.
@@ -72,7 +72,8 @@ def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
     pushed below; otherwise the optimizer would inline the parse into every pushed-down predicate
     and decode each message twice.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(",{}]")), LOG_JSON_SCHEMA,
+    wanted = (*LOG_FIELDS, *more_fields)
+    parsed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(",{}]")), log_json_schema(wanted),
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     as_field = F.get_json_object(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")), "$.v")
     more = F.col(value).rlike(r"(?s)\}\s*,\s*\{.*\]") & as_field.isNull()
@@ -80,7 +81,7 @@ def decode_log(records: DataFrame, value: str = "value") -> DataFrame:
         parsed.alias("_logs"), more.alias("_more")))))
     log = F.get("_logs", F.lit(0))
     malformed = F.coalesce((F.size("_logs") != 2) | log.isNull() | F.col("_more"), F.lit(True))
-    fields = [F.when(~malformed, number_text(F.col(value), f, log[f])).alias(f) for f in LOG_FIELDS]
+    fields = [F.when(~malformed, number_text(F.col(value), f, log[f])).alias(f) for f in wanted]
     return with_json.select(*records.columns, *fields, malformed.alias("malformed"))
 
 
@@ -146,13 +147,15 @@ def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE,
 
 def classified_records(records: DataFrame, topic: str = DEFAULT_TOPIC,
                        ignore_case: bool = False, service: str = RECHARGE_SERVICE,
-                       success_code: str = SUCCESS_CODE) -> DataFrame:
+                       success_code: str = SUCCESS_CODE, more_fields: tuple[str, ...] = ()) -> DataFrame:
     """Records of a topic, decoded and classified; copies are still present.
 
+    ``more_fields`` names JSON fields to read as text besides those of the log.
+
     Use ``facts_of``, ``rejects_of`` or ``distinct_records`` on a projection
     to get one row per record.
     """
-    decoded = decode_log(of_topic(records, topic))
+    decoded = decode_log(of_topic(records, topic), more_fields=more_fields)
     return classify(decoded, service, success_code, ignore_case)
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topup.operators import audits, kpis, layouts, rankings
+from topup.operators import audits, capacity, health, kpis, layouts, rankings, settlement
 from topup.operators.joins import province_join as join_provinces
 from topup.operators.joins import province_lookup as lookup_provinces
 from topup.operators.joins import unknown_province_codes as unknown_codes
 from topup.operators.records import decode_log as decode
-from topup.operators.records import (distinct_records, facts_of, of_status, of_topic,
+from topup.operators.records import (classified_records, distinct_records, facts_of, of_status, of_topic,
                                     rejects_of, service_match, successes)
 from topup.plans import tables as t
 from topup.session import new_run_folder
@@ -164,6 +164,46 @@ def metric_ratio_table(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.metric_ratio_table(t.facts(spark, folder))
 
 
+def kpi_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's KPIs as they were known at the end of every later date."""
+    return audits.kpi_revisions(t.classified(spark, folder))
+
+
+# Money, load and trouble.
+
+def daily_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Money to settle per day and province, each request charged once."""
+    return settlement.daily_settlement(t.classified(spark, folder), t.provinces(spark, folder))
+
+
+def failure_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how often each gateway, channel and province fails against the day's average."""
+    return health.failure_drivers(classified_records(
+        t.messages(spark, folder), more_fields=("gatewayId", "channelCode")))
+
+
+def province_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of five or more recharges of a province that failed one after another."""
+    return health.province_outages(t.facts(spark, folder), t.provinces(spark, folder), 5)
+
+
+def missing_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hour's orders per province against the week before, silent hours included."""
+    hourly = rankings.province_hourly(t.facts(spark, folder), t.provinces(spark, folder))
+    return health.missing_traffic(hourly, t.provinces(spark, folder))
+
+
+def peak_orders_in_flight(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the most recharge orders in progress at one moment, and when."""
+    return capacity.peak_orders_in_flight(t.classified(spark, folder))
+
+
+def order_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected orders per province and hour for the week from 24 June 2025, beside what came."""
+    return capacity.order_forecast(
+        rankings.province_hourly(t.facts(spark, folder), t.provinces(spark, folder)), "20250624")
+
+
 # Provinces.
 
 def province_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,6 +277,12 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.offset_gaps(t.table(spark, folder, "recharge_messages"))
 
 
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, what a consumer has yet to read and what it can no longer read."""
+    return audits.consumer_lag(t.table(spark, folder, "recharge_messages"),
+                               t.table(spark, folder, "start_positions"))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_arrivals(t.classified(spark, folder))
 

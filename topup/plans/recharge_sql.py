@@ -490,3 +490,75 @@ newest AS (SELECT DISTINCT ON (requestId) requestId, result_code, success, amoun
 seen AS (SELECT requestId, count(*) AS notifications, min("timestamp") AS first_seen, max("timestamp") AS last_seen
          FROM sent GROUP BY requestId)
 SELECT * FROM newest JOIN seen USING (requestId)"""
+
+DAILY_SETTLEMENT = _EXACT + """,
+paid AS (SELECT *, row_number() OVER (PARTITION BY requestId ORDER BY "timestamp", "partition", "offset") AS n,
+                sum(amount) OVER (PARTITION BY requestId) AS charged_and_repeated
+         FROM fact_rows WHERE success = 1)
+SELECT f.day, f.province_code, any_value(p.province) AS province, count(*) AS requests, sum(f.amount) AS amount,
+       sum(f.charged_and_repeated - f.amount) AS repeat_amount
+FROM paid f LEFT JOIN provinces_dim p ON p.province_code = f.province_code
+WHERE f.n = 1 GROUP BY f.day, f.province_code"""
+
+KPI_REVISIONS = _EXACT + """,
+arrived AS (SELECT day, CAST("timestamp" AS DATE) AS as_of, success, amount FROM fact_rows),
+dates AS (SELECT DISTINCT day, as_of FROM arrived),
+final AS (SELECT day, count(*) AS total FROM arrived GROUP BY day)
+SELECT d.day, d.as_of, count(*) AS total, CAST(sum(a.success) AS BIGINT) AS success, sum(a.amount) AS amount,
+       count(*) / any_value(f.total) AS completeness
+FROM dates d JOIN arrived a ON a.day = d.day AND a.as_of <= d.as_of JOIN final f ON f.day = d.day
+GROUP BY d.day, d.as_of"""
+
+CONSUMER_LAG = """
+WITH once AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM recharge_messages),
+held AS (SELECT topic, "partition", min("offset") AS first_offset FROM once GROUP BY ALL),
+saved AS (SELECT topic, "partition", max("offset") AS saved_offset FROM start_positions GROUP BY ALL),
+starts AS (SELECT h.*, s.saved_offset, greatest(h.first_offset, coalesce(s.saved_offset, h.first_offset)) AS start_offset
+           FROM held h LEFT JOIN saved s ON s.topic = h.topic AND s."partition" = h."partition")
+SELECT s.topic, s."partition", s.saved_offset, s.start_offset,
+       greatest(s.first_offset - coalesce(s.saved_offset, s.first_offset), 0) AS lost,
+       count(o."offset") AS unread, min(o."timestamp") AS oldest_unread
+FROM starts s LEFT JOIN once o ON o.topic = s.topic AND o."partition" = s."partition" AND o."offset" >= s.start_offset
+GROUP BY s.topic, s."partition", s.saved_offset, s.start_offset, s.first_offset"""
+
+FAILURE_DRIVERS = _EXACT + """,
+sent AS (SELECT f.day, f.success, f.province_code, json_extract_string(c.value, '$.gatewayId') AS gateway,
+                json_extract_string(c.value, '$.channelCode') AS channel
+         FROM fact_rows f JOIN classified c USING ("partition", "offset")),
+long AS (SELECT day, success, 'gatewayId' AS attribute, gateway AS value FROM sent
+         UNION ALL SELECT day, success, 'channelCode', channel FROM sent
+         UNION ALL SELECT day, success, 'provinceCode', province_code FROM sent),
+days AS (SELECT day, avg(1 - success) AS rate FROM sent GROUP BY day)
+SELECT l.day, attribute, value, count(*) AS total, CAST(sum(1 - success) AS BIGINT) AS failures,
+       avg(1 - success) AS failure_rate, avg(1 - success) / nullif(any_value(d.rate), 0) AS lift
+FROM long l JOIN days d ON d.day = l.day GROUP BY l.day, attribute, value"""
+
+PROVINCE_OUTAGES = _EXACT + """,
+placed AS (SELECT *, coalesce(sum(success) OVER (PARTITION BY province_code ORDER BY event_time, "partition", "offset"
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+           FROM facts),
+runs AS (SELECT province_code, arg_min("partition", (event_time, "partition", "offset")) FILTER (success = 0) AS "partition",
+                arg_min("offset", (event_time, "partition", "offset")) FILTER (success = 0) AS "offset",
+                count(*) FILTER (success = 0) AS failures, min(event_time) FILTER (success = 0) AS started_at,
+                max(event_time) FILTER (success = 0) AS last_failure_at, max(event_time) FILTER (success = 1) AS recovered_at
+         FROM placed GROUP BY province_code, run)
+SELECT r."partition", r."offset", r.province_code, p.province, failures, started_at, last_failure_at, recovered_at
+FROM runs r LEFT JOIN provinces_dim p ON p.province_code = r.province_code WHERE failures >= 5"""
+
+MISSING_TRAFFIC = _EXACT + """,
+hours AS (SELECT strptime(day, '%Y%m%d')::DATE AS date, hour, province_code, count(*) AS n FROM facts GROUP BY ALL),
+days AS (SELECT unnest(generate_series(min(date) + INTERVAL 7 DAY, max(date)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS date FROM hours),
+before AS (SELECT d.date, h.hour, h.province_code, sum(h.n) AS n FROM days d
+           JOIN hours h ON h.date < d.date AND h.date >= d.date - 7 GROUP BY ALL)
+SELECT strftime(b.date, '%Y%m%d') AS day, b.hour, b.province_code, p.province, coalesce(h.n, 0) AS total, b.n / 7 AS usual,
+       b.n > 7 * coalesce(h.n, 0) AND (b.n - 7 * coalesce(h.n, 0)) ** 2 > 63 * b.n AS low
+FROM before b LEFT JOIN hours h ON h.date = b.date AND h.hour = b.hour AND h.province_code IS NOT DISTINCT FROM b.province_code
+LEFT JOIN provinces_dim p ON p.province_code = b.province_code"""
+
+PEAK_ORDERS_IN_FLIGHT = _EXACT + """,
+orders AS (SELECT DISTINCT requestId, event_time, notify_time FROM fact_rows WHERE notify_time > event_time),
+changes AS (SELECT event_time AS moment, 1 AS change FROM orders UNION ALL SELECT notify_time, -1 FROM orders),
+moments AS (SELECT moment, sum(change) AS change, max(change) AS begun FROM changes GROUP BY moment),
+load AS (SELECT moment, begun, sum(change) OVER (ORDER BY moment) AS n FROM moments)
+SELECT strftime(moment, '%Y%m%d') AS day, CAST(max(n) AS BIGINT) AS peak, arg_min(moment, (-n, moment)) AS peak_at
+FROM load WHERE begun = 1 GROUP BY 1"""

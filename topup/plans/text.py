@@ -30,6 +30,10 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.approx_top_words(t.lines(spark, folder), 20)
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    return words.trending_words(t.lines(spark, folder), 20)
+
+
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The line table as messages of topic ``lines``, landed as a folder for each of its three
     partitions and read back."""

@@ -53,3 +53,19 @@ SELECT key, member, score,
 FROM latest"""
 
 RUNNING_WORD_COUNT = _TOKENS + "\nSELECT 'Streaming-wc' AS key, word, n FROM counts"
+
+TRENDING_WORDS = _TOKENS + """,
+daily AS (SELECT CAST(l.received_at AS DATE) AS day, t.word, count(*) AS n
+          FROM toks t JOIN text_lines l USING (line_id) WHERE t.word <> '' GROUP BY ALL),
+days AS (SELECT day, sum(n) AS n FROM daily GROUP BY day),
+totals AS (SELECT d.day, d.n AS all_n, sum(b.n) AS all_before FROM days d
+           JOIN days b ON b.day < d.day AND b.day >= d.day - 7 GROUP BY d.day, d.n),
+pairs AS (SELECT d.day, d.word, d.n, coalesce(sum(b.n), 0) AS before FROM daily d
+          LEFT JOIN daily b ON b.word = d.word AND b.day < d.day AND b.day >= d.day - 7 GROUP BY d.day, d.word, d.n),
+expected AS (SELECT p.*, all_n * (n + before) / (all_n + all_before) AS e, all_before * (n + before) / (all_n + all_before) AS f
+             FROM pairs p JOIN totals USING (day) WHERE n * all_before > before * all_n),
+scored AS (SELECT day, word, n, before,
+                  2 * (n * ln(n / e) + CASE WHEN before > 0 THEN before * ln(before / f) ELSE 0 END) AS score FROM expected)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS INTEGER) AS rank, word, n,
+       CAST(before AS BIGINT) AS before, score
+FROM scored QUALIFY rank <= 20"""

@@ -21,10 +21,12 @@ LOG_FIELDS = (
     "provinceCode",
 )
 
-# JSON schema used to decode message values. Every field is read as text, so
-# a nested value comes back as its JSON text.
-LOG_JSON_SCHEMA = T.ArrayType(T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in LOG_FIELDS]))
+
+def log_json_schema(fields: tuple[str, ...] = LOG_FIELDS) -> T.ArrayType:
+    """JSON schema used to decode message values. Every field is read as text, so a nested value
+    comes back as its JSON text."""
+    return T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
+
 
 # One record of the topic as landed or as delivered by the broker.
 ENVELOPE_SCHEMA = T.StructType([
