@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from topup.llm import cells, groups, near_copies, similar_sets
+from topup.llm import cells, groups, near_copies, postings, similar_sets
 from topup.llm.close_sets import CloseSets
 from topup.llm.shingles import mixed
 
@@ -124,3 +124,23 @@ def test_odd_texts_have_marks():
         hashes = groups.shingle_hashes(text, 4)
         if len(hashes):
             assert all(len(m) for _, m in similar_sets.part_marks(hashes))
+
+
+def test_a_packed_mark_takes_six_bytes_and_keeps_its_place():
+    draw = np.random.default_rng(3)
+    posted = [(place, draw.integers(-2**63, 2**63, 200)) for place in (0, 1, 7, 2 * postings.BATCH_SETS - 1)]
+    buckets, ends, places, marks = postings.packed(posted)
+    assert places.itemsize + marks.itemsize == 6 and len(buckets) == len(ends) - 1
+    found = sorted((int(p), int(b) << 32 | int(m) & 0xFFFFFFFF) for b, start, end in zip(buckets, ends, ends[1:])
+                   for p, m in zip(places[start:end], marks[start:end]))
+    assert found == sorted((p, (int(m) % 2**64) >> (32 - postings.BUCKET_BITS)) for p, marks in posted for m in marks)
+
+
+def test_texts_are_shuffled_once_to_keep_one_of_each(spark, run_dir):
+    documents(spark, [(1, "a b"), (2, "c d")]).select("doc_id", "text").write.parquet(f"{run_dir}/docs")
+    group = "doc_id long, version long, n_shingles long, first struct<doc_id:long,version:long>"
+    spark.createDataFrame([(1, 5, 3, (1, 5))], group).write.parquet(f"{run_dir}/groups")
+    kept = groups.one_of_each_group(spark.read.parquet(f"{run_dir}/docs"),
+                                    spark.read.parquet(f"{run_dir}/groups").hint("merge"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert ", once#" not in "".join(line for line in plan.splitlines() if "Exchange" in line)

@@ -11,37 +11,55 @@ from pyspark.sql import functions as F
 from topup.llm.cells import bounded_cells
 from topup.llm.close_sets import CloseSets
 from topup.llm.components import connected_components
-from topup.llm.postings import regions
+from topup.llm.postings import BATCH_SETS, KINDS, packed, regions
 from topup.llm.shingles import set_digest, shingle_hashes
 from topup.llm.staging import staged
 
-PRINT = ("doc_id long, version long, n_shingles long, set_id long, "
-         "need int, marks array<long>, next_need int, next_marks array<long>")
+PRINT = ("doc_id long, version long, n_shingles long, set_id long, batch long, place int, "
+         "need int, next_need int, bucket int, places array<short>, marks array<int>")
+NO_PACKET, NO_PRINT = 3, 8  # columns that a print leaves empty, and a packet
 
 
 def set_prints(docs: DataFrame, size: int, marks_of: Callable) -> DataFrame:
-    """Per document the size and digest of its set, and the set's marks of up to two kinds,
-    which are left out where a task has met the set before."""
+    """Per document the size and digest of its set, its place in a batch and how many marks of
+    each kind it needs; and packets with the marks of all sets of a batch.
+
+    Marks are left out where a task has met the set before.
+    """
 
     def prints(batches):
         import pyarrow as pa
+        import xxhash
 
+        schema = pa.schema([pa.field(n, t) for n, t in zip(
+            [c.split()[0] for c in PRINT.split(", ")],
+            [*[pa.int64()] * 5, *[pa.int32()] * 4, pa.list_(pa.int16()), pa.list_(pa.int32())])])
         met = set()
-        for batch in batches:
-            sizes, ids, marks = [], [], []
-            for text in batch["text"].to_pylist():
+        for batch in (b.slice(at, BATCH_SETS) for b in batches for at in range(0, len(b), BATCH_SETS)):
+            sizes, ids, needs, posted = [], [], [], [(0, np.empty(0, np.int64))]
+            for row, text in enumerate(batch["text"].to_pylist()):
                 hashes = shingle_hashes(text, size)
                 set_id = set_digest(hashes)
                 found = [] if not len(hashes) or set_id in met else marks_of(hashes)
                 met.add(set_id)
                 sizes.append(len(hashes))
                 ids.append(set_id if len(hashes) else None)
-                marks.append([*found, (None, None), (None, None)][:2])
-            columns = [pa.array([m[k][i] for m in marks], kind) for k in (0, 1)
-                       for i, kind in ((0, pa.int32()), (1, pa.list_(pa.int64())))]
+                needs.append([*(need for need, _ in found), None, None][:2])
+                posted += [(KINDS * row + kind, marks) for kind, (_, marks) in enumerate(found)]
+            # Batches with one number hold the same sets at the same places.
+            number = np.uint64(xxhash.xxh3_64_intdigest(np.array([i or 0 for i in ids], np.int64).tobytes()))
+            number = int(number.view(np.int64))
+            columns = [batch["doc_id"], batch["version"], sizes, ids, [number] * len(ids), range(len(ids)),
+                       [n for n, _ in needs], [n for _, n in needs]]
+            yield pa.RecordBatch.from_arrays(
+                [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, schema.types)]
+                + [pa.nulls(len(ids), t) for t in schema.types[-NO_PACKET:]], schema=schema)
+            buckets, ends, places, marks = packed(posted)
+            many = len(buckets)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["version"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *columns],
-                names=["doc_id", "version", "n_shingles", "set_id", "need", "marks", "next_need", "next_marks"])
+                [pa.array([number] * many, t) if n == "batch" else pa.nulls(many, t)
+                 for n, t in zip(schema.names[:NO_PRINT], schema.types)]
+                + [pa.array(buckets), *(pa.ListArray.from_arrays(ends, v) for v in (places, marks))], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"),
                        "text").mapInArrow(prints, PRINT)
@@ -70,11 +88,11 @@ def grouped_documents(docs: DataFrame, size: int, percent: int, marks_of: Callab
     ``marks_of(hashes)`` gives the marks by which close sets find each other, as (needed,
     marks) for one or two kinds; ``join(sets, members)`` links the sets of a region.
     """
-    prints = staged(set_prints(docs, size, marks_of), "set-prints")
-    marks = prints.where("marks is not null").selectExpr(
-        "set_id", "stack(2, 0, need, marks, 1, next_need, next_marks) as (kind, need, marks)").select(
-        "set_id", "kind", "need", F.explode("marks").alias("mark"))
-    near = staged(regions(marks), "regions")
+    written = staged(set_prints(docs, size, marks_of), "set-prints")
+    prints = written.where("bucket is null")
+    owners = prints.selectExpr("batch", "set_id", f"stack({KINDS}, place * {KINDS}, 0, need, place * {KINDS} + 1, 1, "
+                               "next_need) as (place, kind, need)").where("need is not null")
+    near = staged(regions(written.where("bucket is not null"), owners), "regions")
     holder = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
     sets = prints.where("set_id is not null").groupBy("set_id").agg(
         F.min(holder).alias("first"), F.max("n_shingles").alias("n"))
@@ -98,9 +116,9 @@ def grouped_documents(docs: DataFrame, size: int, percent: int, marks_of: Callab
 
 def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The first document of each group, and all documents without words, with all columns."""
-    # One key column for both steps, so that the texts are shuffled once.
+    # One key column of one type, also in what may be null, for both steps, so that the texts are shuffled once.
     kept = groups.where("n_shingles = 0 or (version = first.version and doc_id <=> first.doc_id)") \
-        .select(F.struct(F.col("doc_id").alias("id"), F.col("version").alias("digest")).alias("key"),
+        .select(F.struct(F.col("doc_id").alias("id"), F.coalesce("version", F.lit(0)).alias("digest")).alias("key"),
                 (F.col("n_shingles") == 0).alias("blank")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.struct(
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest")).alias("key"))
