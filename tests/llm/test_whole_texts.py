@@ -172,3 +172,17 @@ def test_urls_equal_plain_rules(spark, listed):
             site = re.match(r"site(\d+)\.", host)
             verdict = "block" if site and int(site[1]) < listed else "allow"
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, rule, verdict)
+
+
+def test_decontamination_moves_no_lists_of_words(spark, run_dir):
+    documents(spark, [(1, "a b c"), (2, "d e")]).write.parquet(f"{run_dir}/docs")
+    items = spark.createDataFrame([("i", "a b c")], "item_id string, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = contamination.contaminated_texts(spark.read.parquet(f"{run_dir}/docs"), items) \
+            ._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(doc" in line]
+    assert moved and not any(" AS words" in line for line in moved)

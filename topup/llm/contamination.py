@@ -88,15 +88,15 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         "i -> xxhash64(slice(run, i + 1, int((size(run) + 1) div 2)), size(run)))")).alias("hash")).distinct()
     blocks = ", ".join(block_hashes("words", s) for s in sorted(sizes)) or \
         "cast(array() as array<struct<size:int,at:int,hash:bigint>>)"
-    split = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"),
-                        normal_words(F.col("text")).alias("words"))
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
+    split = texts.select("doc", normal_words(F.col("text")).alias("words"))
     possible = (split.select("doc", F.explode(F.expr(f"concat({blocks})")).alias("block"))
                 .select("doc", "block.size", "block.at", "block.hash")
                 .join(F.broadcast(keys) if small else keys, "hash", "left_semi")
                 .groupBy("doc").agg(F.collect_set(F.struct("size", "at")).alias("blocks")))
     # Only documents with possible hits are read again, to compare every window that holds
-    # such a block word for word.
-    runs = (split.join(possible, "doc")
+    # such a block word for word. The join moves whole texts, as lists of words are twice as large.
+    runs = (texts.join(possible, "doc").select("doc", "blocks", normal_words(F.col("text")).alias("words"))
             .select("doc", "words", F.explode(F.expr("""array_distinct(flatten(transform(blocks,
                 b -> transform(sequence(greatest(b.at + int((b.size + 1) div 2) - b.size, 0),
                                         least(b.at, size(words) - b.size)),
