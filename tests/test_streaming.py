@@ -73,6 +73,27 @@ def test_stream_equals_batch_and_survives_a_restart(spark, run_dir, dimension):
                                                                      (9, 11)]
 
 
+def state_partitions(query):
+    return {op.numShufflePartitions for p in query.recentProgress for op in p.stateOperators}
+
+
+def test_totals_lie_in_a_bounded_number_of_partitions(spark, run_dir, dimension):
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    land_messages(spark, f"{run_dir}/in", [list(range(11))])
+    records = topic_records(landed_stream(spark, f"{run_dir}/in/c*"))
+    s = settings(run_dir)
+    spark.conf.set(name, "70")
+    try:
+        query = jobs.start_kpis(records, dimension, s)
+        assert spark.conf.get(name) == "70"
+    finally:
+        spark.conf.set(name, usual)
+    jobs.run_until_done([query])
+    assert state_partitions(query) == {64}
+    assert daily(spark, s.out) == EXPECTED_DAILY
+
+
 def test_late_event_updates_its_old_minute(spark, run_dir, dimension):
     land_messages(spark, f"{run_dir}/in", [list(range(10))])
     s = run_kpis(spark, run_dir, dimension)
