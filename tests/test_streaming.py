@@ -121,6 +121,17 @@ def test_ratios_come_from_current_totals(spark, run_dir):
     assert float(counters.where("key = 'rc-rate'").first()["value"]) == pytest.approx(2 / 3)
 
 
+def test_a_checkpoint_keeps_its_number_of_state_partitions(spark, run_dir):
+    for n, most in enumerate([3, 5]):
+        land_messages(spark, f"{run_dir}/in", [[n]], start_chunk=n)
+        s = settings(run_dir, state_partitions=most)
+        query = jobs.start_ratio_job(topic_records(landed_stream(spark, f"{run_dir}/in/c*")), s)
+        jobs.run_until_done([query])
+        assert state_partitions(query) == {3}
+    counters = store_ops.counter_read(jobs.counter_rows(spark, s.out))
+    assert float(counters.where("key = 'rc-avgtime'").first()["value"]) == (22927 + 20000) / 2
+
+
 def test_empty_batch_writes_nothing_but_is_audited(spark, run_dir, dimension):
     land_messages(spark, f"{run_dir}/in", [[0]])
     s = run_kpis(spark, run_dir, dimension)
