@@ -119,6 +119,22 @@ def test_compared_pairs_grow_with_the_number_of_close_texts():
     assert checks(600) <= 600
 
 
+def test_a_signature_has_the_first_hash_of_every_order_in_one_pass_per_block():
+    class Counted(np.ndarray):
+        calls = 0
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            Counted.calls += 1
+            return getattr(ufunc, method)(*map(np.asarray, inputs), **options)
+
+    block = near_copies.BLOCK_HASHES
+    for many, blocks in ((1, 1), (300, 1), (block, 1), (block + 1, 2), (3 * block + 5, 4)):
+        hashes, Counted.calls = mixed(np.arange(1, many + 1, dtype=np.uint64)), 0
+        found = near_copies.signature(hashes.view(Counted))
+        assert found.tolist() == [min(int(h) * int(order) % 2**64 for h in hashes) for order in near_copies.ORDERS]
+        assert Counted.calls == blocks
+
+
 def test_odd_texts_have_marks():
     for text in ODD:
         hashes = groups.shingle_hashes(text, 4)

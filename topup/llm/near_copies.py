op12_near_copies: find all minima of a signature in one pass over the set

Symptom: Finding near copies spent most of its CPU time in Python, making the fingerprints of the texts.
Evidence: Over 0.51 GB, Python took 149 and 150 of 216 and 222 CPU seconds in two runs; a signature called numpy 96 times for sets of a few hundred hashes, so the calls cost more than the numbers.
Fix: Multiply up to 2048 hashes with all 48 factors at once and take the minima; longer sets go block by block, so memory stays the same for texts of any length. The signatures are the same numbers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 600 -> 647 s, shuffle 1.26 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 11865 -> 8295 s, shuffle 23.50 -> 23.50 GB, spill 0.00 -> 0.00 GB, read 16.92 -> 16.92 GB, longest task 82 -> 47 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 2238 -> 1517 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 141 -> 99 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -24,12 +24,16 @@ PERCENT = 85
 COORDINATES = 48
 LEAST_COLLISIONS = 26
 
+# Hashes of a set that are put in all orders at once, which takes 0.8 MB.
+BLOCK_HASHES = 2048
+
 ORDERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64) * MIX) | np.uint64(1)
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The first hash of a set in each of the random orders."""
-    return np.array([(hashes * factor).min() for factor in ORDERS])
+    blocks = (hashes[at:at + BLOCK_HASHES] for at in range(0, len(hashes), BLOCK_HASHES))
+    return np.min([(block * ORDERS[:, None]).min(axis=1) for block in blocks], axis=0)
 
 
 def posting_marks(hashes: np.ndarray) -> list[tuple[int, np.ndarray]]:
