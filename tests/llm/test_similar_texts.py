@@ -135,6 +135,12 @@ def test_a_signature_has_the_first_hash_of_every_order_in_one_pass_per_block():
         assert Counted.calls == blocks
 
 
+def test_shingles_are_sorted_and_distinct():
+    for text in [*ODD, *families(2, 3, 90, 4), "a b c d " * 50]:
+        hashes = groups.shingle_hashes(text, 4).tolist()
+        assert hashes == sorted(set(hashes)) and len(hashes) == len(shingles(text, 4))
+
+
 def test_odd_texts_have_marks():
     for text in ODD:
         hashes = groups.shingle_hashes(text, 4)

@@ -29,7 +29,8 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     total = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         total = mixed(total * MIX + hashes[k:len(words) - size + 1 + k])
-    return np.unique(total)
+    total.sort()  # np.unique takes three times as long for sets of this size
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def set_digest(hashes: np.ndarray) -> int:
